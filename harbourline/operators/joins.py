@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,14 +39,25 @@ def left_join_zero_fill(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return out
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by ``order`` (a row-number filter).
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], pick: str = "min") -> DataFrame:
+    """One whole row per key: the smallest (or largest) by the ``order`` columns.
 
-    Spark plans ``row_number() = 1`` as a group limit, so each partition
-    keeps one candidate per key before the final pick.
+    Written as ``min``/``max`` over a struct of the order columns and the
+    row, which Spark aggregates partially on the map side: each partition
+    keeps one candidate per key before the shuffle, so even a key holding a
+    large share of the rows never has to meet in one sorted task.  Put a
+    NULL flag before a column in ``order`` to sort its NULLs last.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    others = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*others).alias("_row"))
+    agg = F.min(packed) if pick == "min" else F.max(packed)
+    best = df.groupBy(*keys).agg(agg.alias("_best"))
+    return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
+def asc_nulls_last(col: str) -> list[Column]:
+    """Order columns sorting ``col`` ascending with NULLs after all values."""
+    return [F.col(col).isNull(), F.col(col)]
 
 
 def join_latest(
@@ -56,8 +67,8 @@ def join_latest(
     order: Sequence[Column],
     right_cols: Sequence[str],
 ) -> DataFrame:
-    """Left join to the single newest right row per key (``OUTER APPLY TOP 1``)."""
-    latest = first_per_key(right, [key], order).select(key, *right_cols)
+    """Left join to the single right row per key with the greatest ``order`` (``OUTER APPLY TOP 1``)."""
+    latest = first_rows(right.select(key, *right_cols), [key], order, pick="max")
     return left.join(latest, on=key, how="left")
 
 

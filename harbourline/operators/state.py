@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harbourline.operators.joins import first_rows
+
 
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name."""
@@ -35,9 +37,12 @@ def replace_by_key(target: DataFrame | None, batch: DataFrame, key: str) -> Data
 
 
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_col: str = "row_id") -> DataFrame:
-    """Keep the first row in source order per key; NULL keys form one group."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col))
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    """Keep the first row in source order per key; NULL keys form one group.
+
+    A partial aggregation (see ``first_rows``), so a key holding many rows
+    is reduced on the map side.
+    """
+    return first_rows(df, keys, [F.col(order_col)], pick="min")
 
 
 def merge_upsert(
