@@ -132,15 +132,15 @@ def account_sync_plan(outbox: DataFrame, remote: DataFrame, allow_insert: bool =
     return plan.select(*PLAN_COLUMNS)
 
 
-def sync_payloads(plan: DataFrame, fields: Mapping[str, str], url: str) -> DataFrame:
-    """Request items for planned inserts and updates: method, url and JSON record."""
+def sync_payloads(plan: DataFrame, fields: Mapping[str, str], url: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Request items for planned inserts and updates: method, url and JSON record (plus ``keep`` columns)."""
     sendable = plan.filter(F.col("action").isin("insert", "update"))
     record = record_struct(sendable, fields)
     method = F.when(F.col("action") == "insert", F.lit("POST")).otherwise(F.lit("PUT"))
     target = F.when(F.col("action") == "insert", F.lit(url)).otherwise(F.concat(F.lit(url + "/"), F.col("remote_id")))
     return sendable.select(
         "UniqueIdentifier", "OutboxID", "action", "remote_id", method.alias("method"), target.alias("url"),
-        to_json_keep_nulls(record).alias("payload"),
+        to_json_keep_nulls(record).alias("payload"), *keep,
     )
 
 
