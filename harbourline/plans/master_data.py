@@ -141,3 +141,13 @@ SELECT t.OutletKey, t.OutletAlphaKey, t.CountryKey, t.DomainID, t.GroupCode, t.G
        '20240916' AS ExtractDate
 FROM todo t LEFT JOIN latest l USING (GroupCode)
 """
+
+UNMAPPED_PRODUCTS_SQL = """
+SELECT CountryKey, CompanyKey,
+       coalesce(CountryKey, '') || '-' || coalesce(CompanyKey, '') || CAST(coalesce(DomainID, 0) AS VARCHAR) || '-'
+       || coalesce(ProductCode, '') || '-' || coalesce(ProductName, '') || '-' || coalesce(ProductDisplayName, '')
+       || '-' || coalesce(PlanName, '') AS ProductKey,
+       ProductCode, ProductName, ProductDisplayName, DomainID, PlanName, PlanCode, PlanType,
+       count(*) AS QuoteRows, max(CreateTime) AS LastQuoted, '20240916' AS Updated
+FROM quotes GROUP BY ALL
+"""
