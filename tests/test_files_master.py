@@ -81,6 +81,11 @@ def test_pipe_load_modes(spark, scratch):
     assert load_table(spark, f"{scratch}/src", schema, table, mode="append").count() == 4
     parted = load_table(spark, f"{scratch}/src", schema, f"{scratch}/parted", day_col="t")
     assert sorted(parted.collect()) == rows
+    os.makedirs(f"{scratch}/src2")
+    with open(f"{scratch}/src2/b.txt", "w") as fh:
+        fh.write("3|2024-02-01 00:00:00.000000|1.00|y\n")
+    replaced = load_table(spark, f"{scratch}/src2", schema, f"{scratch}/parted", day_col="t")
+    assert [r.id for r in replaced.collect()] == [3]
     os.makedirs(f"{scratch}/empty")
     empty = load_table(spark, f"{scratch}/empty", schema, f"{scratch}/empty_table")
     assert empty.count() == 0 and empty.schema.names == schema.names
