@@ -35,3 +35,7 @@ def test_summary_has_all_columns_and_counts_flagged_rows(spark, sf001):
     assert sum(r.QuoteCount for r in rows) == flagged.join(
         spark.read.parquet(f"{sf001}/quotes.parquet").select("QuoteKey", "ParentQuoteID").distinct(), "QuoteKey"
     ).filter("ParentQuoteID IS NULL").count()
+
+
+def test_summary_matches_sql(spark, sf001):
+    assert assert_matches(bot_summary.run_bot_quote_summary(spark, sf001), sf001, bot_summary.BOT_QUOTE_SUMMARY_SQL) > 0
