@@ -330,6 +330,20 @@ def run_bot_detection(spark: SparkSession, folder: str) -> DataFrame:
     return bot_detection(spark, folder)[0]
 
 
+def run_bot_detection_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Two consecutive runs: the second reads the first run's score and registry tables as prior state.
+
+    Quotes flagged by the first run count as prior bots in the second
+    run's baselines (their day's count less its bots), so a burst that was
+    caught stops inflating the moving average it is compared with.
+    """
+    first_scores = work_path(spark, "quote_scores", fresh=True)
+    first_registry = work_path(spark, "bot_registry", fresh=True)
+    bot_detection(spark, folder, scores_path=first_scores, registry_path=first_registry)
+    scores, _ = bot_detection(spark, folder, prior_scores_path=first_scores, prior_registry_path=first_registry)
+    return scores
+
+
 def run_quote_scores_replace(spark: SparkSession, folder: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Next quote score state written to a new location (no prior state)."""
     factors = run_deviation_factors(spark, folder)
