@@ -1,0 +1,64 @@
+"""Projections and filters: conforming columns, value and pattern filters, pending rows, top-k."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def conform_columns(df: DataFrame, mapping: Mapping[str, str], constants: Mapping[str, object] | None = None) -> DataFrame:
+    """Select, rename and order columns (``target: source``) and add constant columns."""
+    cols = [F.col(src).alias(dst) for dst, src in mapping.items()]
+    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    return df.select(*cols)
+
+
+def filter_by_value(df: DataFrame, col: str, value: str, fold_case: bool = False) -> DataFrame:
+    """Rows whose ``col`` equals ``value`` (ignoring case and edge spaces with ``fold_case``)."""
+    if fold_case:
+        return df.filter(F.lower(F.trim(F.col(col))) == F.lit(value.strip().lower()))
+    return df.filter(F.col(col) == F.lit(value))
+
+
+def filter_patterns(
+    df: DataFrame, col: str, include: Sequence[str] = (), exclude: Sequence[str] = (), ignore_case: bool = False
+) -> DataFrame:
+    """Rows matching every ``LIKE`` pattern of ``include`` and none of ``exclude``.
+
+    A NULL value matches no pattern, so it fails any include and passes
+    the excludes only when there are no includes.
+    """
+    c = F.col(col)
+
+    def like(p: str) -> Column:
+        return c.ilike(p) if ignore_case else c.like(p)
+
+    cond = F.lit(True)
+    for p in include:
+        cond = cond & like(p)
+    for p in exclude:
+        cond = cond & ~F.coalesce(like(p), F.lit(False))
+    return df.filter(cond)
+
+
+def filter_pending(
+    df: DataFrame, flag: str = "isSynced", email: str | None = None, blocked: Sequence[str] = ("", "-", "N/A")
+) -> DataFrame:
+    """Rows not yet synced (flag NULL or 0), optionally with a usable e-mail address."""
+    f = F.col(flag)
+    pending = f.isNull() | (f.cast("string") == "0")
+    if email:
+        pending = pending & F.col(email).isNotNull() & ~F.col(email).isin(*blocked)
+    return df.filter(pending)
+
+
+def newest_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows by ``order`` (a top-k: each task keeps only its best ``k``)."""
+    return df.orderBy(*order).limit(k)
+
+
+def ordered_output(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort by ``keys`` for a sink that needs ordered files; sorting earlier buys nothing."""
+    return df.orderBy(*keys)

@@ -144,6 +144,22 @@ def sync_payloads(plan: DataFrame, fields: Mapping[str, str], url: str, keep: tu
     )
 
 
+def account_sync(outbox: DataFrame, remote: DataFrame, mode: str = "delta") -> DataFrame:
+    """Account requests: ``Full`` inserts every pending account (sent in envelopes); other modes upsert."""
+    pending = pending_latest(outbox)
+    if mode.lower() == "full":
+        plan = pending.withColumn("action", F.lit("insert")).withColumn("remote_id", F.lit(None).cast("string"))
+    else:
+        plan = sync_plan(pending, remote, "UniqueIdentifier")
+    return sync_payloads(plan, ACCOUNT_FIELDS, ACCOUNTS_URL)
+
+
+def acks_from_responses(responses: DataFrame, key: str = "OutboxID", body: str = "body") -> DataFrame:
+    """Acknowledgements from send results: rows without error, with the id returned in the body."""
+    ok = responses.filter(F.col("error").isNull())
+    return ok.select(F.col(key).alias("OutboxID"), F.get_json_object(F.col(body), "$.id").alias("RemoteID"))
+
+
 def account_sync_payloads(outbox: DataFrame, remote: DataFrame) -> DataFrame:
     """The 43-field account record for each planned insert or update."""
     pending = pending_latest(outbox)

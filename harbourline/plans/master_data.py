@@ -9,6 +9,7 @@ from harbourline.functions.codes import CHANNEL_CODES, map_codes, product_key
 from harbourline.functions.dates import date_literal
 from harbourline.operators.joins import join_latest
 from harbourline.operators.state import snapshot_changed
+from harbourline.sources.snapshots import dated_snapshot, snapshot_exists, snapshot_path
 from harbourline.tables import read_table
 
 RUN_DATE = "2024-09-16"
@@ -65,15 +66,6 @@ def master_changed(old: DataFrame, new: DataFrame) -> DataFrame:
     return snapshot_changed(old, new, "OutletKey").select("OldRows", "NewRows", "SharedKeys", "Additions", "Changed")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """A written table exists once its commit marker does."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def master_data_refresh(
     spark: SparkSession, old: DataFrame, new: DataFrame, root: str, as_of: str = RUN_DATE
 ) -> DataFrame:
@@ -88,9 +80,9 @@ def master_data_refresh(
     """
     root = root.rstrip("/")
     day = str(as_of)[:10]
-    snapshot = f"{root}/snapshots/year={day[:4]}/day={day}"
+    snapshot = snapshot_path(f"{root}/snapshots", day)
     unmapped = unmapped_outlets(new, as_of)
-    if _exists(spark, snapshot):
+    if snapshot_exists(spark, snapshot):
         changed, additions = False, 0
     else:
         verdict = master_changed(old, new).first()
@@ -106,8 +98,7 @@ def master_data_refresh(
             .partitionBy("LoadDay")
             .parquet(f"{root}/master")
         )
-        new.write.mode("overwrite").parquet(snapshot)
-        written = True
+        written = dated_snapshot(spark, new, f"{root}/snapshots", day)
     n_unmapped = unmapped.count()
     return spark.createDataFrame(
         [(written, additions if written else 0, n_unmapped)],
