@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from harbourline.plans import bots
 from oracle import assert_matches

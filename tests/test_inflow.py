@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from harbourline.operators.aggregates import control_limits
 from harbourline.plans import inflow
