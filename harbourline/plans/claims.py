@@ -76,6 +76,45 @@ def claim_tags_upsert(results: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+class EnrichmentErrors(RuntimeError):
+    """Some claims could not be classified; their rows are in the written log."""
+
+
+def claim_tagging(
+    spark: SparkSession,
+    claims: DataFrame,
+    results: DataFrame,
+    classify: Callable[[str | None], str],
+    log_path: str,
+    state_path: str,
+    kind: str = "TAGS",
+    as_of: str = RUN_AS_OF,
+    fresh_days: int = 0,
+    k: int = QUEUE_LIMIT,
+    partitions: int | None = None,
+    fail_on_error: bool = True,
+) -> DataFrame:
+    """Queue, classify, log and merge in one run; returns the per-outcome counts.
+
+    Every classifier outcome is written to ``log_path`` first, so the
+    service is called once per claim even if later steps are retried; the
+    successful results are merged into the next result state at
+    ``state_path``.  With ``fail_on_error`` the run fails at the end, after
+    everything is written, when any claim could not be classified.
+    """
+    queue = claim_tagging_queue(claims, results, kind, as_of, fresh_days, k)
+    classify_claims(queue, classify, kind, as_of, partitions).write.mode("overwrite").parquet(log_path)
+    log = spark.read.parquet(log_path)
+    claim_tags_upsert(results, log.filter(F.col("Error").isNull())).write.mode("overwrite").parquet(state_path)
+    summary = log.groupBy(F.lit("MERGE").alias("operation")).agg(
+        F.count_if(F.col("Error").isNull()).alias("Succeeded"), F.count_if(F.col("Error").isNotNull()).alias("Failed")
+    )
+    failed = log.filter(F.col("Error").isNotNull()).select("ClaimKey").limit(20).collect()
+    if fail_on_error and failed:
+        raise EnrichmentErrors("classification failed for " + ", ".join(r.ClaimKey for r in failed))
+    return summary
+
+
 def run_claim_tagging_queue(spark: SparkSession, folder: str) -> DataFrame:
     return claim_tagging_queue(read_table(spark, folder, "claim_notes"), read_table(spark, folder, "claim_results"))
 

@@ -86,3 +86,27 @@ def test_transcripts_append_once(spark, sf001, scratch):
     first = calls.append_transcripts(spark, calls_df, path)
     again = calls.append_transcripts(spark, calls_df, path)
     assert first == again > 0
+
+
+def test_claim_tagging_run_logs_merges_and_fails_at_end(spark, sf001, scratch):
+    import pytest
+
+    notes = spark.read.parquet(f"{sf001}/claim_notes.parquet")
+    results = spark.read.parquet(f"{sf001}/claim_results.parquet")
+
+    def classify(text):
+        if not text or not text.strip():
+            raise ValueError("empty text")
+        return "OK: tagged"
+
+    with pytest.raises(claims.EnrichmentErrors):
+        claims.claim_tagging(spark, notes, results, classify, f"{scratch}/log", f"{scratch}/state", k=50)
+    log = spark.read.parquet(f"{scratch}/log")
+    assert log.count() == 50
+    state = spark.read.parquet(f"{scratch}/state")
+    merged = state.filter("ClassificationText = 'OK: tagged'").select("ClaimKey").distinct().count()
+    assert merged == log.filter("Error IS NULL").count()
+    summary = claims.claim_tagging(
+        spark, notes, results, classify, f"{scratch}/log2", f"{scratch}/state2", k=50, fail_on_error=False
+    ).first()
+    assert summary.Succeeded + summary.Failed == 50
