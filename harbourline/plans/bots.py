@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from harbourline.functions.dates import date_literal, day_boundaries, minus_days, minus_months, ts_literal
 from harbourline.operators.state import replace_by_key
 from harbourline.operators.windows import trimmed_moving_average
-from harbourline.session import work_path
+from harbourline.session import work_path, written
 from harbourline.tables import read_table
 
 # Dimension name and the feature column holding its value.
@@ -260,8 +260,9 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def _chain(spark, folder, start, end, prior_scores=None):
+    """Features (written once, since three branches read them), averages and factors."""
     quotes, outlets, travellers = _inputs(spark, folder)
-    features = quote_bot_features(quotes, outlets, travellers, start, end, prior_scores)
+    features = written(spark, quote_bot_features(quotes, outlets, travellers, start, end, prior_scores), "bot_features")
     averages = dimension_moving_averages(dimension_daily_counts(features))
     factors = deviation_factors(features, averages, start, end)
     return features, averages, factors
@@ -310,12 +311,7 @@ def bot_detection(
     """
     prior_scores = spark.read.parquet(prior_scores_path) if prior_scores_path else None
     prior_registry = spark.read.parquet(prior_registry_path) if prior_registry_path else None
-    quotes, outlets, travellers = _inputs(spark, folder)
-    features_path = work_path(spark, "bot_features", fresh=True)
-    quote_bot_features(quotes, outlets, travellers, start, end, prior_scores).write.parquet(features_path)
-    features = spark.read.parquet(features_path)
-    averages = dimension_moving_averages(dimension_daily_counts(features))
-    factors = deviation_factors(features, averages, start, end)
+    _, _, factors = _chain(spark, folder, start, end, prior_scores)
     batch = score_batch(factors, bot_scores(factors), as_of)
     scores_path = scores_path or work_path(spark, "quote_scores", fresh=True)
     replace_by_key(prior_scores, batch, "QuoteKey").write.parquet(scores_path)

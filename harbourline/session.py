@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS_DEFAULT = 8
 
@@ -76,6 +76,18 @@ def work_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{root}/{leaf}"
 
 
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Later plans that use the result several times scan the written table
+    instead of recomputing its lineage, and a lost executor only costs the
+    re-read of its files.
+    """
+    path = work_path(spark, name, fresh=True)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local helpers can open the path."""
     if path.startswith("file:"):
