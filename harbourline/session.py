@@ -36,6 +36,13 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A runtime Bloom filter of a selective join side (flagged quotes,
+        # pending changes) prunes the big side's scan before it is
+        # aggregated or shuffled.  The filter itself stays bounded by
+        # Spark's item and bit limits, so the build side may be larger than
+        # the 10 MB default.
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(shuffle_partitions or SHUFFLE_PARTITIONS_DEFAULT),
         "spark.ui.enabled": "false",

@@ -39,3 +39,36 @@ def test_summary_has_all_columns_and_counts_flagged_rows(spark, sf001):
 
 def test_summary_matches_sql(spark, sf001):
     assert assert_matches(bot_summary.run_bot_quote_summary(spark, sf001), sf001, bot_summary.BOT_QUOTE_SUMMARY_SQL) > 0
+
+
+def test_flagged_keys_prune_child_scans(spark, sf001):
+    """With large child tables, the flagged keys filter each child scan before its aggregation."""
+    from pyspark.sql import functions as F
+
+    from harbourline.tables import read_table
+
+    conf = {
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1KB",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        quotes = read_table(spark, sf001, "quotes")
+        registry = quotes.filter(F.col("Duration") > 30).select("QuoteKey", F.lit(1).alias("BotFlag"))
+        out = bot_summary.bot_quote_summary(
+            quotes,
+            read_table(spark, sf001, "quote_travellers"),
+            read_table(spark, sf001, "quote_addons"),
+            read_table(spark, sf001, "competitor_quotes"),
+            read_table(spark, sf001, "outlet_versions"),
+            registry,
+            "2024-09-01",
+            "2024-09-16",
+        )
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("might_contain") >= 3
