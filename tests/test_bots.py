@@ -25,3 +25,9 @@ def test_state_tables_match_sql(spark, sf001):
     assert assert_matches(bots.run_bot_registry_accumulate(spark, sf001), sf001, bots.BOT_REGISTRY_ACCUMULATE_SQL) > 0
     assert assert_matches(bots.run_flagged_quotes_in_window(spark, sf001), sf001, bots.FLAGGED_QUOTES_IN_WINDOW_SQL) > 0
     assert assert_matches(bots.run_session_quote_counts(spark, sf001), sf001, bots.SESSION_QUOTE_COUNTS_SQL) > 0
+
+
+def test_second_run_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        scores = bots.run_bot_detection_rerun(spark, folder)
+        assert assert_matches(scores, folder, bots.BOT_DETECTION_RERUN_SQL) > 0
