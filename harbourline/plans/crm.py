@@ -114,7 +114,12 @@ def sync_plan(
     pending: DataFrame, remote: DataFrame, key: str, remote_key: str = "key", allow_insert: bool = True
 ) -> DataFrame:
     """Route each pending row to insert, update, ambiguous (or skip)."""
-    m = remote_matches(remote, remote_key)
+    return route_pending(pending, remote_matches(remote, remote_key), key, allow_insert)
+
+
+def route_pending(pending: DataFrame, matches: DataFrame, key: str, allow_insert: bool = True) -> DataFrame:
+    """Route pending rows against ``remote_matches`` output, which may be computed once and reused."""
+    m = matches
     joined = pending.join(m, on=pending[key] == m["_rkey"], how="left")
     n = F.coalesce(F.col("matches"), F.lit(0)).cast("bigint")
     action = (

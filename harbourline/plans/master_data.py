@@ -85,8 +85,8 @@ def master_data_refresh(
     if snapshot_exists(spark, snapshot):
         changed, additions = False, 0
     else:
-        verdict = master_changed(old, new).first()
-        changed, additions = bool(verdict.Changed), int(verdict.Additions)
+        outcome = master_changed(old, new).first()
+        changed, additions = bool(outcome.Changed), int(outcome.Additions)
     written = False
     if changed:
         unmapped.write.mode("overwrite").parquet(f"{root}/unmapped")

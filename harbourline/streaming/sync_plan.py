@@ -5,6 +5,10 @@ snapshot and writes them to a plan log under its batch id; rewriting a
 batch id replaces it, so a batch replayed after a restart is not counted
 twice.  The current plan keeps, per account, the entry of its latest
 change, which equals the batch plan over all rows.
+
+The remote snapshot is reduced to one row per key once per run and
+written to the shared folder; every micro-batch joins that small table
+instead of re-aggregating the whole snapshot.
 """
 
 from __future__ import annotations
@@ -14,14 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harbourline.operators.joins import first_rows
-from harbourline.plans.crm import PLAN_COLUMNS, pending_latest, sync_plan
+from harbourline.plans.crm import PLAN_COLUMNS, pending_latest, remote_matches, route_pending
+from harbourline.session import written
+
 
+def plan_log_writer(matches: DataFrame, log_path: str):
+    """A ``foreachBatch`` function that plans one batch and writes it under its batch id.
 
-def plan_log_writer(remote: DataFrame, log_path: str):
-    """A ``foreachBatch`` function that plans one batch and writes it under its batch id."""
+    ``matches`` is the remote snapshot reduced by ``remote_matches``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        plan = sync_plan(pending_latest(batch), remote, "UniqueIdentifier")
+        plan = route_pending(pending_latest(batch), matches, "UniqueIdentifier")
         (
             plan.select(*PLAN_COLUMNS, "ChangeTime")
             .withColumn("batch_id", F.lit(int(batch_id)))
@@ -51,8 +59,9 @@ def run_stream_sync_plan(
 ) -> DataFrame:
     """Plan every outbox file available under ``source`` and stop; return the current plan."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    matches = written(spark, remote_matches(remote), "remote_matches")
     query = (
-        stream.writeStream.foreachBatch(plan_log_writer(remote, log_path))
+        stream.writeStream.foreachBatch(plan_log_writer(matches, log_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
