@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from harbourline.functions.dates import date_literal, day_boundaries, minus_days, minus_months, ts_literal
 from harbourline.operators.state import replace_by_key
 from harbourline.operators.windows import trimmed_moving_average
-from harbourline.session import work_path, written
+from harbourline.session import discard, work_path, written
 from harbourline.tables import read_table
 
 # Dimension name and the feature column holding its value.
@@ -261,10 +261,15 @@ def _inputs(spark: SparkSession, folder: str):
     )
 
 
-def _chain(spark, folder, start, end, prior_scores=None):
+def _chain(spark, folder, start, end, prior_scores=None, features_path=None):
     """Features (written once, since three branches read them), averages and factors."""
     quotes, outlets, travellers = _inputs(spark, folder)
-    features = written(spark, quote_bot_features(quotes, outlets, travellers, start, end, prior_scores), "bot_features")
+    rows = quote_bot_features(quotes, outlets, travellers, start, end, prior_scores)
+    if features_path is None:
+        features = written(spark, rows, "bot_features")
+    else:
+        rows.write.parquet(features_path)
+        features = spark.read.parquet(features_path)
     averages = dimension_moving_averages(dimension_daily_counts(features))
     factors = deviation_factors(features, averages, start, end)
     return features, averages, factors
@@ -307,19 +312,22 @@ def bot_detection(
     """Score the run window and write both next state tables.
 
     The feature table is written once to the shared folder and read back,
-    which cuts the lineage and lets the series and the factors reuse it.
-    Each next state goes to a new location; the prior tables are only
-    read.  Returns the written (scores, registry).
+    which cuts the lineage and lets the series and the factors reuse it;
+    it is deleted once both state tables are written.  Each next state
+    goes to a new location; the prior tables are only read.  Returns the
+    written (scores, registry).
     """
     prior_scores = spark.read.parquet(prior_scores_path) if prior_scores_path else None
     prior_registry = spark.read.parquet(prior_registry_path) if prior_registry_path else None
-    _, _, factors = _chain(spark, folder, start, end, prior_scores)
+    features_path = work_path(spark, "bot_features", fresh=True)
+    _, _, factors = _chain(spark, folder, start, end, prior_scores, features_path)
     batch = score_batch(factors, bot_scores(factors), as_of)
     scores_path = scores_path or work_path(spark, "quote_scores", fresh=True)
     replace_by_key(prior_scores, batch, "QuoteKey").write.parquet(scores_path)
     scores = spark.read.parquet(scores_path)
     registry_path = registry_path or work_path(spark, "bot_registry", fresh=True)
     accumulate_flagged(prior_registry, scores, as_of).write.parquet(registry_path)
+    discard(spark, features_path)
     return scores, spark.read.parquet(registry_path)
 
 
@@ -339,6 +347,8 @@ def run_bot_detection_rerun(spark: SparkSession, folder: str) -> DataFrame:
     first_registry = work_path(spark, "bot_registry", fresh=True)
     bot_detection(spark, folder, scores_path=first_scores, registry_path=first_registry)
     scores, _ = bot_detection(spark, folder, prior_scores_path=first_scores, prior_registry_path=first_registry)
+    discard(spark, first_scores)
+    discard(spark, first_registry)
     return scores
 
 

@@ -95,6 +95,19 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table this run wrote below the shared root.
+
+    Only paths below the shared root are accepted; callers pass folders
+    they created with ``work_path(..., fresh=True)`` in the same run.
+    """
+    root = shared_root(spark).rstrip("/")
+    if not path.startswith(root + "/"):
+        raise ValueError(f"{path} is not below the shared folder {root}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local helpers can open the path."""
     if path.startswith("file:"):

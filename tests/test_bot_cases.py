@@ -1,9 +1,11 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from harbourline.operators.windows import trimmed_moving_average
 from harbourline.plans import bots
+from harbourline.session import local_path, shared_root
 
 
 def _series(spark, counts, key="a", start=dt.date(2024, 1, 1)):
@@ -92,3 +94,11 @@ def test_second_run_uses_first_flags(spark, sf001, scratch):
     )
     assert s2.count() == scores.count()
     assert r2.select("QuoteKey").distinct().count() >= 1
+
+
+def test_run_removes_its_feature_table(spark, sf001, scratch):
+    root = local_path(shared_root(spark))
+    before = {n for n in os.listdir(root) if n.startswith("bot_features")}
+    bots.bot_detection(spark, sf001, scores_path=f"{scratch}/s", registry_path=f"{scratch}/r")
+    after = {n for n in os.listdir(root) if n.startswith("bot_features")}
+    assert after == before
