@@ -8,7 +8,8 @@ change, which equals the batch plan over all rows.
 
 The remote snapshot is reduced to one row per key once per run and
 written to the shared folder; every micro-batch joins that small table
-instead of re-aggregating the whole snapshot.
+instead of re-aggregating the whole snapshot, and the run deletes it when
+the stream stops.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from harbourline.operators.joins import first_rows
 from harbourline.plans.crm import PLAN_COLUMNS, pending_latest, remote_matches, route_pending
-from harbourline.session import written
+from harbourline.session import discard, work_path
 
 
 def plan_log_writer(matches: DataFrame, log_path: str):
@@ -59,12 +60,17 @@ def run_stream_sync_plan(
 ) -> DataFrame:
     """Plan every outbox file available under ``source`` and stop; return the current plan."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    matches = written(spark, remote_matches(remote), "remote_matches")
+    matches_path = work_path(spark, "remote_matches", fresh=True)
+    remote_matches(remote).write.parquet(matches_path)
+    matches = spark.read.parquet(matches_path)
     query = (
         stream.writeStream.foreachBatch(plan_log_writer(matches, log_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        discard(spark, matches_path)
     return current_plan(spark.read.parquet(log_path))
