@@ -303,3 +303,39 @@ SELECT a.OutboxID, a.UniqueIdentifier, p.ParentID,
        CASE WHEN p.ParentID IS NOT NULL THEN 'linked' ELSE 'missing_parent' END AS Status
 FROM crm_accounts a LEFT JOIN parents p ON p.key = a.UniqueIdentifier
 """
+
+
+# Columns the account outbox extract carries; payload fields mapped to any
+# other column are sent as NULL.
+OUTBOX_COLUMNS = [
+    "OutboxID", "UniqueIdentifier", "DomainCode", "CompanyCode", "GroupCode", "GroupName", "SubGroupName",
+    "AgentName", "AgencyCode", "Status", "BillingStreet", "BillingSuburb", "BillingState", "BillingPostCode",
+    "BillingCountry", "ShippingStreet", "ShippingSuburb", "ShippingState", "ShippingPostCode", "ShippingCountry",
+    "OfficePhone", "EmailAddress", "BDM", "AccountManager", "SalesTier", "OutletType", "Title", "FirstName",
+    "LastName", "AccountEmail", "AccountType", "PreviousUniqueIdentifier", "ChangeTime", "isSynced", "SyncedDateTime",
+]
+
+
+def _payload_sql(fields: Mapping[str, str], present: list[str]) -> str:
+    parts = [f"{dst} := {src if src in present else 'CAST(NULL AS VARCHAR)'}" for dst, src in fields.items()]
+    return "to_json(struct_pack(" + ", ".join(parts) + "))"
+
+
+ACCOUNT_SYNC_PAYLOADS_SQL = f"""
+WITH pending AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY UniqueIdentifier ORDER BY ChangeTime DESC, OutboxID DESC) AS rn
+    FROM crm_accounts WHERE isSynced IS NULL) WHERE rn = 1),
+m AS (
+  SELECT key, count(DISTINCT id) AS n, min(id) AS one_id
+  FROM remote_records WHERE deleted = 0 AND key IS NOT NULL GROUP BY key),
+plan AS (
+  SELECT p.*, CASE WHEN coalesce(m.n, 0) = 0 THEN 'insert' WHEN m.n = 1 THEN 'update' ELSE 'ambiguous' END AS action,
+         CASE WHEN m.n = 1 THEN m.one_id END AS remote_id
+  FROM pending p LEFT JOIN m ON m.key = p.UniqueIdentifier)
+SELECT UniqueIdentifier, OutboxID, action, remote_id,
+       CASE WHEN action = 'insert' THEN 'POST' ELSE 'PUT' END AS method,
+       CASE WHEN action = 'insert' THEN '{ACCOUNTS_URL}' ELSE '{ACCOUNTS_URL}/' || remote_id END AS url,
+       {_payload_sql(ACCOUNT_FIELDS, OUTBOX_COLUMNS)} AS payload
+FROM plan WHERE action IN ('insert', 'update')
+"""

@@ -74,3 +74,8 @@ def test_account_batches_job(spark, sf001, scratch):
     inserts = crm.run_account_sync_plan(spark, sf001).filter("action = 'insert'").count()
     assert len(out) == inserts == len({r.UniqueIdentifier for r in out})
     assert spark.read.parquet(f"{scratch}/env").count() >= 1
+
+
+def test_payloads_match_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert assert_matches(crm.run_account_sync_payloads(spark, folder), folder, crm.ACCOUNT_SYNC_PAYLOADS_SQL) > 0
