@@ -316,7 +316,8 @@ OUTBOX_COLUMNS = [
 ]
 
 
-def _payload_sql(fields: Mapping[str, str], present: list[str]) -> str:
+def payload_json_sql(fields: Mapping[str, str], present: list[str]) -> str:
+    """DuckDB expression of the same JSON record: fields in order, absent columns as NULL."""
     parts = [f"{dst} := {src if src in present else 'CAST(NULL AS VARCHAR)'}" for dst, src in fields.items()]
     return "to_json(struct_pack(" + ", ".join(parts) + "))"
 
@@ -336,6 +337,6 @@ plan AS (
 SELECT UniqueIdentifier, OutboxID, action, remote_id,
        CASE WHEN action = 'insert' THEN 'POST' ELSE 'PUT' END AS method,
        CASE WHEN action = 'insert' THEN '{ACCOUNTS_URL}' ELSE '{ACCOUNTS_URL}/' || remote_id END AS url,
-       {_payload_sql(ACCOUNT_FIELDS, OUTBOX_COLUMNS)} AS payload
+       {payload_json_sql(ACCOUNT_FIELDS, OUTBOX_COLUMNS)} AS payload
 FROM plan WHERE action IN ('insert', 'update')
 """
