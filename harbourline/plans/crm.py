@@ -235,8 +235,9 @@ def mark_synced(outbox: DataFrame, acks: DataFrame, as_of: str) -> DataFrame:
 def resolve_parent_id(rows: DataFrame, remote: DataFrame, key: str = "UniqueIdentifier") -> DataFrame:
     """Attach the remote parent id by business key: the greatest live id per key.
 
-    Rows without a parent are reported as ``missing_parent``; no value is
-    carried over from a neighbouring row.
+    ``ParentStatus`` reports rows without a parent as ``missing_parent``;
+    no value is carried over from a neighbouring row, and the input's own
+    columns (an account ``Status`` among them) are kept as they are.
     """
     parents = (
         remote.filter((F.col("deleted") == 0) & F.col("key").isNotNull())
@@ -245,7 +246,7 @@ def resolve_parent_id(rows: DataFrame, remote: DataFrame, key: str = "UniqueIden
     )
     joined = rows.join(parents, on=rows[key] == parents["_pkey"], how="left").drop("_pkey")
     return joined.withColumn(
-        "Status", F.when(F.col("ParentID").isNotNull(), F.lit("linked")).otherwise(F.lit("missing_parent"))
+        "ParentStatus", F.when(F.col("ParentID").isNotNull(), F.lit("linked")).otherwise(F.lit("missing_parent"))
     )
 
 
@@ -279,7 +280,7 @@ def run_account_request_batches(spark: SparkSession, folder: str, envelopes_path
 
 def run_remote_parent_link(spark: SparkSession, folder: str) -> DataFrame:
     out = resolve_parent_id(read_table(spark, folder, "crm_accounts"), read_table(spark, folder, "remote_records"))
-    return out.select("OutboxID", "UniqueIdentifier", "ParentID", "Status")
+    return out.select("OutboxID", "UniqueIdentifier", "ParentID", F.col("ParentStatus").alias("Status"))
 
 
 ACCOUNT_SYNC_PLAN_SQL = """

@@ -87,7 +87,7 @@ def financial_actual_sync(actuals: DataFrame, remote: DataFrame, mode: str = "de
         plan = rows.withColumn("action", F.lit("insert")).withColumn("remote_id", F.lit(None).cast("string"))
         fields = {k: v for k, v in ACTUAL_FIELDS.items() if v != "ParentID"}
     else:
-        linked = resolve_parent_id(keyed, remote).withColumnRenamed("Status", "ParentStatus")
+        linked = resolve_parent_id(keyed, remote)
         rows = linked.select(
             "*",
             F.col("PolicyCount").cast("string").alias("PolicyCountText"),
