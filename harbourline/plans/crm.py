@@ -341,3 +341,14 @@ SELECT UniqueIdentifier, OutboxID, action, remote_id,
        {payload_json_sql(ACCOUNT_FIELDS, OUTBOX_COLUMNS)} AS payload
 FROM plan WHERE action IN ('insert', 'update')
 """
+
+# Envelopes of the planned inserts while they fit one hash bucket (fewer than
+# 100,000 items): items numbered by key and cut every 300.
+ACCOUNT_REQUEST_BATCHES_SQL = f"""
+WITH p AS ({ACCOUNT_SYNC_PAYLOADS_SQL}),
+numbered AS (
+  SELECT UniqueIdentifier,
+         CAST(floor((row_number() OVER (ORDER BY UniqueIdentifier NULLS FIRST) - 1) / {BATCH_SIZE}) AS BIGINT) AS BatchId
+  FROM p WHERE action = 'insert')
+SELECT UniqueIdentifier, BatchId, CAST(count(*) OVER (PARTITION BY BatchId) AS INTEGER) AS BatchSize FROM numbered
+"""

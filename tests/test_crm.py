@@ -79,3 +79,9 @@ def test_account_batches_job(spark, sf001, scratch):
 def test_payloads_match_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert assert_matches(crm.run_account_sync_payloads(spark, folder), folder, crm.ACCOUNT_SYNC_PAYLOADS_SQL) > 0
+
+
+def test_request_batches_match_sql(spark, sf001, odd, scratch):
+    for folder in (sf001, odd):
+        out = crm.run_account_request_batches(spark, folder, envelopes_path=f"{scratch}/{len(folder)}")
+        assert assert_matches(out, folder, crm.ACCOUNT_REQUEST_BATCHES_SQL) > 0
