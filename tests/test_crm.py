@@ -1,4 +1,5 @@
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -83,5 +84,5 @@ def test_payloads_match_sql(spark, sf001, odd):
 
 def test_request_batches_match_sql(spark, sf001, odd, scratch):
     for folder in (sf001, odd):
-        out = crm.run_account_request_batches(spark, folder, envelopes_path=f"{scratch}/{len(folder)}")
+        out = crm.run_account_request_batches(spark, folder, envelopes_path=f"{scratch}/{os.path.basename(folder)}")
         assert assert_matches(out, folder, crm.ACCOUNT_REQUEST_BATCHES_SQL) > 0
