@@ -119,8 +119,7 @@ def sync_plan(
 
 def route_pending(pending: DataFrame, matches: DataFrame, key: str, allow_insert: bool = True) -> DataFrame:
     """Route pending rows against ``remote_matches`` output, which may be computed once and reused."""
-    m = matches
-    joined = pending.join(m, on=pending[key] == m["_rkey"], how="left")
+    joined = pending.join(matches, on=pending[key] == matches["_rkey"], how="left")
     n = F.coalesce(F.col("matches"), F.lit(0)).cast("bigint")
     action = (
         F.when(n == 0, F.lit("insert" if allow_insert else "skip"))
