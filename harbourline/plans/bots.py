@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harbourline.functions.dates import date_literal, day_boundaries, minus_days, minus_months, ts_literal
@@ -194,14 +194,25 @@ def bot_scores(factors: DataFrame, cutoff: float = SCORE_CUTOFF) -> DataFrame:
     per_quote = scored.groupBy("QuoteKey").agg(
         F.max("Score").alias("Score"), F.max("ConvertedFlag").alias("ConvertedFlag")
     )
-    return per_quote.withColumn(
-        "BotFlag", F.when((F.col("ConvertedFlag") == 0) & (F.col("Score") > cutoff), F.lit(1)).otherwise(F.lit(0))
-    ).select("QuoteKey", F.col("Score").cast("double"), F.col("ConvertedFlag").cast("int"), F.col("BotFlag").cast("int"))
+    return per_quote.withColumn("BotFlag", _bot_flag(F.col("Score"), F.col("ConvertedFlag"), cutoff)).select("QuoteKey", F.col("Score").cast("double"), F.col("ConvertedFlag").cast("int"), F.col("BotFlag").cast("int"))
 
 
-def score_batch(factors: DataFrame, scores: DataFrame, as_of: str) -> DataFrame:
-    """Rows for the quote score table: factors, the quote's bot flag and the run time."""
-    out = factors.join(scores.select("QuoteKey", "BotFlag"), on="QuoteKey", how="left")
+def _bot_flag(score: Column, converted: Column, cutoff: float) -> Column:
+    return F.when((converted == 0) & (score > cutoff), F.lit(1)).otherwise(F.lit(0))
+
+
+def score_batch(factors: DataFrame, as_of: str, cutoff: float = SCORE_CUTOFF) -> DataFrame:
+    """Rows for the quote score table: factors, the quote's bot flag and the run time.
+
+    The flag is the one ``bot_scores`` gives the quote, computed over a
+    window of the quote's rows: one shuffle by quote, and the factors are
+    computed once instead of once per side of a self-join.  A quote has a
+    row per outlet version, so its window stays small.
+    """
+    quote = Window.partitionBy("QuoteKey")
+    score = F.max(weighted_score(factors)).over(quote)
+    converted = F.max(F.col("ConvertedFlag")).over(quote)
+    out = factors.withColumn("BotFlag", _bot_flag(score, converted, cutoff).cast("int"))
     return out.withColumn("UpdateTime", ts_literal(as_of)).select(*SCORE_TABLE_COLUMNS)
 
 
@@ -321,7 +332,7 @@ def bot_detection(
     prior_registry = spark.read.parquet(prior_registry_path) if prior_registry_path else None
     features_path = work_path(spark, "bot_features", fresh=True)
     _, _, factors = _chain(spark, folder, start, end, prior_scores, features_path)
-    batch = score_batch(factors, bot_scores(factors), as_of)
+    batch = score_batch(factors, as_of)
     scores_path = scores_path or work_path(spark, "quote_scores", fresh=True)
     replace_by_key(prior_scores, batch, "QuoteKey").write.parquet(scores_path)
     scores = spark.read.parquet(scores_path)
@@ -356,7 +367,7 @@ def run_quote_scores_replace(spark: SparkSession, folder: str, as_of: str = RUN_
     """Next quote score state written to a new location (no prior state)."""
     factors = run_deviation_factors(spark, folder)
     path = work_path(spark, "quote_scores", fresh=True)
-    replace_by_key(None, score_batch(factors, bot_scores(factors), as_of), "QuoteKey").write.parquet(path)
+    replace_by_key(None, score_batch(factors, as_of), "QuoteKey").write.parquet(path)
     return spark.read.parquet(path)
 
 
