@@ -194,8 +194,8 @@ def request_batches(items: DataFrame, key: str, size: int = BATCH_SIZE, bucket_r
     numbered = with_bucket.withColumn("_rn", rn - 1)
     batch_id = (F.col("_bucket") * F.lit(1_000_000_000) + F.floor(F.col("_rn") / size)).cast("bigint")
     batched = numbered.withColumn("BatchId", batch_id).drop("_bucket", "_rn")
-    sizes = batched.groupBy("BatchId").agg(F.count(F.lit(1)).cast("int").alias("BatchSize"))
-    return batched.join(sizes, on="BatchId", how="inner")
+    size_of = F.count(F.lit(1)).over(Window.partitionBy("BatchId")).cast("int")
+    return batched.withColumn("BatchSize", size_of)
 
 
 def request_envelopes(batched: DataFrame, key: str) -> DataFrame:
