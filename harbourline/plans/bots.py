@@ -333,12 +333,20 @@ def bot_detection(
     features_path = work_path(spark, "bot_features", fresh=True)
     _, _, factors = _chain(spark, folder, start, end, prior_scores, features_path)
     batch = score_batch(factors, as_of)
+    batch_path = None
+    if prior_scores is not None:
+        # Replacing reads the batch twice (its keys and its rows): write it once.
+        batch_path = work_path(spark, "score_batch", fresh=True)
+        batch.write.parquet(batch_path)
+        batch = spark.read.parquet(batch_path)
     scores_path = scores_path or work_path(spark, "quote_scores", fresh=True)
     replace_by_key(prior_scores, batch, "QuoteKey").write.parquet(scores_path)
     scores = spark.read.parquet(scores_path)
     registry_path = registry_path or work_path(spark, "bot_registry", fresh=True)
     accumulate_flagged(prior_registry, scores, as_of).write.parquet(registry_path)
     discard(spark, features_path)
+    if batch_path:
+        discard(spark, batch_path)
     return scores, spark.read.parquet(registry_path)
 
 
