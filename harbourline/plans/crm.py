@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from harbourline.functions.dates import ts_literal
 from harbourline.functions.payloads import record_struct, to_json_keep_nulls
 from harbourline.operators.joins import first_rows
-from harbourline.session import work_path
+from harbourline.session import work_path, written
 from harbourline.tables import read_table
 
 # CRM account fields and the outbox columns they take; billing and shipping are
@@ -269,8 +269,13 @@ def run_account_sync_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_account_request_batches(spark: SparkSession, folder: str, envelopes_path: str | None = None) -> DataFrame:
-    """Envelopes for the planned inserts; writes one JSON document per envelope."""
-    items = run_account_sync_payloads(spark, folder).filter(F.col("action") == "insert")
+    """Envelopes for the planned inserts; writes one JSON document per envelope.
+
+    The planned inserts are written once to the shared folder: counting
+    them, cutting the envelopes and returning the assignment all read that
+    table instead of re-planning the sync three times.
+    """
+    items = written(spark, run_account_sync_payloads(spark, folder).filter(F.col("action") == "insert"), "account_inserts")
     batched = request_batches(items, "UniqueIdentifier")
     path = envelopes_path or work_path(spark, "account_envelopes", fresh=True)
     request_envelopes(batched, "UniqueIdentifier").write.mode("overwrite").parquet(path)
