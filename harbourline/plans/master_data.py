@@ -99,7 +99,7 @@ def master_data_refresh(
             .parquet(f"{root}/master")
         )
         written = dated_snapshot(spark, new, f"{root}/snapshots", day)
-    n_unmapped = unmapped.count()
+    n_unmapped = (spark.read.parquet(f"{root}/unmapped") if changed else unmapped).count()
     return spark.createDataFrame(
         [(written, additions if written else 0, n_unmapped)],
         "SnapshotWritten boolean, AppendedRows bigint, UnmappedRows bigint",
