@@ -1,11 +1,15 @@
 import datetime as dt
 import json
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from harbourline.operators.aggregates import load_summary
 from harbourline.operators.filters import conform_columns, filter_by_value, filter_patterns, filter_pending, newest_k
 from harbourline.plans import crm
+from harbourline.session import discard, local_path, work_path
 from harbourline.sources.snapshots import dated_snapshot, materialize_sql
 
 
@@ -54,3 +58,16 @@ def test_full_load_and_acks(spark, sf001):
     log = spark.createDataFrame([("insert", None), ("insert", "boom"), ("update", None)], "operation string, error string")
     got = {r.operation: (r.Succeeded, r.Failed) for r in load_summary(log).collect()}
     assert got == {"insert": (1, 1), "update": (1, 0)}
+
+
+def test_discard_refuses_paths_outside_the_shared_folder(spark, scratch):
+    keep = os.path.join(scratch, "keep.txt")
+    with open(keep, "w") as fh:
+        fh.write("not made by a job")
+    with pytest.raises(ValueError):
+        discard(spark, scratch)
+    assert os.path.exists(keep)
+    made = work_path(spark, "discard_case", fresh=True)
+    spark.range(3).write.parquet(made)
+    discard(spark, made)
+    assert not os.path.exists(local_path(made))
