@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from harbourline.llm.samples import held_out, sample_rows
 from harbourline.llm.words import Vocabulary, utf8
@@ -201,8 +202,8 @@ def train(documents: DataFrame, sample: int = TRAINING_DOCUMENTS, words: int = T
     return tagger
 
 
-def identify(documents: DataFrame, tagger: ByteTagger | None) -> DataFrame:
-    """Predict the language of every whole text: doc_id, lang_pred, score.
+def identify(documents: DataFrame, tagger: ByteTagger | None, *keep: str) -> DataFrame:
+    """Predict the language of every whole text: the columns in ``keep``, lang_pred, score.
 
     A null text, one without a letter, and any text without a trained model
     give ``und`` with score 0.  Repeated rows are judged one by one.
@@ -225,9 +226,12 @@ def identify(documents: DataFrame, tagger: ByteTagger | None) -> DataFrame:
                 langs[i], scores[i] = tagger.labels[int(chances.argmax())], chances.max() / chances.sum()
             if vocabulary.full():
                 vocabulary, evidence = Vocabulary(), np.zeros((0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
+            kept = [batch.column(name) for name in keep]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(langs, pa.string()), pa.array(scores)], names=[*keep, "lang_pred", "score"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, "doc_id long, lang_pred string, score double")
+    frame = documents.select(*dict.fromkeys([*keep, "text"]))
+    result = StructType([*(frame.schema[name] for name in keep), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return frame.mapInArrow(judge, result)
 
 
 def run_document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,4 +239,4 @@ def run_document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     fold = held_out("doc_id", 4, 2)
     tagger = train(documents.where(~fold))
-    return identify(documents, tagger).select("doc_id", fold.alias("held_out"), "lang_pred", "score")
+    return identify(documents, tagger, "doc_id").select("doc_id", fold.alias("held_out"), "lang_pred", "score")

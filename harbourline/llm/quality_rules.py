@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from harbourline.llm.samples import sample_rows
 from harbourline.llm.words import Vocabulary, utf8
@@ -25,10 +26,10 @@ LABELLED_ROWS = 12_000
 #: A document below this many words, or with a larger share of repeated words, always fails.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 
-STATISTICS = {
-    "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
-    "n_upper": "long", "n_letters": "long", "n_distinct": "long", "n_marks": "long", "n_digits": "long", "n_lines": "long",
-}
+STATISTICS = [
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    "n_upper", "n_letters", "n_distinct", "n_marks", "n_digits", "n_lines",
+]
 #: Ratios the rules may test, as SQL over the statistics.
 FEATURES = {
     "word_length": "word_chars / greatest(n_words, 1)",
@@ -84,8 +85,7 @@ def text_statistics(text: bytes | None, vocabulary: Vocabulary) -> tuple[int, ..
 
 
 def measure(documents: DataFrame, *keep: str) -> DataFrame:
-    """doc_id, the columns named in ``keep`` and the STATISTICS of every whole text."""
-    schema = ", ".join([*(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in ("doc_id", *keep)), *(f"{k} {v}" for k, v in STATISTICS.items())])
+    """The columns named in ``keep`` and the STATISTICS of every whole text."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary()
@@ -97,9 +97,10 @@ def measure(documents: DataFrame, *keep: str) -> DataFrame:
                     vocabulary = Vocabulary()
             vocabulary.take_fresh()
             columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * len(STATISTICS)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", *keep)), *columns], names=["doc_id", *keep, *STATISTICS])
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), *columns], names=[*keep, *STATISTICS])
 
-    return documents.select("doc_id", *keep, "text").mapInArrow(work, schema)
+    frame = documents.select(*dict.fromkeys([*keep, "text"]))
+    return frame.mapInArrow(work, StructType([*(frame.schema[name] for name in keep), *(StructField(name, LongType()) for name in STATISTICS)]))
 
 
 @dataclass(frozen=True)
@@ -206,19 +207,19 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = LABELLED_ROWS)
     return learn({name: rows[name].to_numpy()[order] for name in FEATURES}, bad[order])
 
 
-def apply_rules(documents: DataFrame, rules: list[list[Test]]) -> DataFrame:
-    """Statistics and verdict per document: base_failed, kept.
+def apply_rules(documents: DataFrame, rules: list[list[Test]], *keep: str) -> DataFrame:
+    """The columns in ``keep``, the STATISTICS, and the verdict of every document: base_failed, kept.
 
     Null and empty texts have no words, so they fail.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return measure(documents).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    return measure(documents, *keep).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
 
 
 def run_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Learn rules from the labelled documents and judge all of them."""
     documents = read_table(spark, folder, "documents")
     rules = train(documents, read_table(spark, folder, "labels"))
-    return apply_rules(documents, rules).select(
+    return apply_rules(documents, rules, "doc_id").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
