@@ -33,7 +33,11 @@ from harbourline.tables import read_table
 
 WORDS, PERCENT = 5, 75
 #: Documents whose prefixes one block of the first step holds, on average.
-DOCUMENTS_PER_BUCKET = 5_000
+DOCUMENTS_PER_BUCKET = 10_000
+#: The prefixes of the first step are longer than needed by this part of the set, and must share as much.
+SPARE_PART = 5
+#: Candidates up to this number are sent to all tasks (16 MB); more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: Most documents, and most n-grams, of either side of a block of the product.
 BLOCK_DOCUMENTS, BLOCK_GRAMS = 1_024, 2_000_000
 #: Bytes of text hashed together.
@@ -129,7 +133,7 @@ def least_shared(size, percent: int = PERCENT):
 
 def spare(size):
     """By how much the first step lengthens the prefixes, which is also how many shared n-grams it asks for."""
-    return np.maximum(1, size // 10)
+    return np.maximum(1, size // SPARE_PART)
 
 
 def describe(documents: DataFrame) -> DataFrame:
@@ -217,7 +221,7 @@ def candidate_sets(documents: DataFrame, described: DataFrame) -> DataFrame:
     total = described.count()
     sets = described.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
     smallest_partner = F.ceil(F.col("size") * PERCENT / 100)
-    enough = F.col("shared") >= F.greatest(F.lit(1), F.floor(smallest_partner / 10))
+    enough = F.col("shared") >= F.greatest(F.lit(1), F.floor(smallest_partner / SPARE_PART))
     counts = shared_counts(documents, 1 + total // DOCUMENTS_PER_BUCKET)
     chosen = written(documents.sparkSession, sets.join(counts, "key").where(enough).select("doc_id", "key"), "candidates")
 
@@ -232,7 +236,8 @@ def candidate_sets(documents: DataFrame, described: DataFrame) -> DataFrame:
                 pa.schema([("key", pa.int64()), ("size", pa.int64()), ("grams", pa.list_(pa.int64()))]),
             )
 
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("key", "text")
+    side = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
+    texts = documents.select("doc_id", "text").join(side, "doc_id").select("key", "text")
     return texts.mapInArrow(work, "key long, size long, grams array<long>").dropDuplicates(["key"])
 
 
