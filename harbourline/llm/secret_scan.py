@@ -59,19 +59,22 @@ def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs from rows of ``token`` and ``is_random``.
 
     Entry ``a * len(ALPHABET) + b`` says how much likelier character b follows
-    a in random strings than in ordinary identifiers.  Half a count is added
-    to every pair, so unseen pairs have a finite ratio.
+    a in random strings than in ordinary identifiers.  A pair's chance leans on
+    how frequent b is at all, which decides where a was hardly seen.
     """
     pairs = samples.where("length(token) > 1").select(
         "is_random", F.expr("explode(transform(sequence(1, length(token) - 1), i -> substring(token, i, 2)))").alias("pair")
     )
-    seen, before = Counter(), Counter()
+    seen, before, after, total = Counter(), Counter(), Counter(), Counter()
     for is_random, pair, n in pairs.groupBy("is_random", "pair").count().collect():
         seen[is_random, pair] += n
         before[is_random, pair[0]] += n
+        after[is_random, pair[1]] += n
+        total[is_random] += n
 
     def chance(is_random: bool, pair: str) -> float:
-        return (seen[is_random, pair] + 0.5) / (before[is_random, pair[0]] + 0.5 * len(ALPHABET))
+        alone = (after[is_random, pair[1]] + 0.5) / (total[is_random] + 0.5 * len(ALPHABET))
+        return (seen[is_random, pair] + 5 * alone) / (before[is_random, pair[0]] + 5)
 
     return [round(log(chance(True, a + b) / chance(False, a + b)), 3) for a in ALPHABET for b in ALPHABET]
 
