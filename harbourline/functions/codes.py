@@ -59,7 +59,7 @@ def variance_status(text: Column) -> Column:
     """
     t = F.trim(text)
     is_nan = F.lower(t) == F.lit("nan")
-    num = t.try_cast("double")
+    num = F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
     return (
         F.when(is_nan, F.lit("green"))
         .when(num.isNull() | F.isnan(num), F.lit("none"))

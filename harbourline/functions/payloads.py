@@ -34,6 +34,6 @@ def money_text(value: Column) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(plain)
 
 
-def json_ids(body: Column, path: str = "$.records[*].id") -> Column:
-    """Record ids listed in a JSON response body."""
-    return F.from_json(F.get_json_object(body, path), "array<string>")
+def json_ids(body: Column) -> Column:
+    """Ids of the records listed in a JSON response body, one or many."""
+    return F.from_json(body, "records array<struct<id: string>>")["records"]["id"]

@@ -431,26 +431,6 @@ counts AS (
   FROM stacked GROUP BY Dimension, Unit, GroupName, Value, Day)
 """
 
-_TMA_SQL = """
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY Dimension, Unit, GroupName, Value ORDER BY Day) AS RowNum,
-         CAST(dense_rank() OVER (PARTITION BY Dimension, Unit, GroupName, Value, strftime(Day, '%Y-%m')
-                                 ORDER BY Quotes DESC) AS INTEGER) AS MonthRank,
-         count(*) OVER (PARTITION BY Dimension, Unit, GroupName, Value, strftime(Day, '%Y-%m')) AS MonthDays
-  FROM counts),
-outl AS (
-  SELECT *, CASE WHEN MonthDays < 3 THEN 0 WHEN MonthRank <= 0.15 * MonthDays THEN 1
-                 WHEN MonthRank >= 0.75 * MonthDays THEN 1 ELSE 0 END AS Outlier
-  FROM ranked),
-tma AS (
-  SELECT t.Dimension, t.Unit, t.GroupName, t.Value, t.Day, t.Quotes, t.MonthRank, t.MonthDays, t.Outlier,
-         CAST(coalesce((SELECT avg(r.Quotes - r.BotQuotes) FROM outl r
-                        WHERE r.Dimension = t.Dimension AND r.Unit = t.Unit AND r.GroupName = t.GroupName
-                          AND r.Value = t.Value AND r.RowNum < t.RowNum AND r.RowNum >= t.RowNum - 60
-                          AND r.Outlier = 0), t.Quotes) AS DOUBLE) AS MA
-  FROM outl t)
-"""
-
 
 def _factor_sql(alias: str, scaled: bool = False) -> str:
     m = f"{alias}.MA"
@@ -461,101 +441,8 @@ def _factor_sql(alias: str, scaled: bool = False) -> str:
         )
     return f"CASE WHEN {m} = 0 THEN 0.0 ELSE ({alias}.Quotes - {m}) / {m} END"
 
-
-_FACTORS_SQL = f"""
-recent AS (
-  SELECT * FROM features WHERE Day >= DATE '2024-09-01' - INTERVAL 15 DAY AND Day < DATE '2024-09-16'),
-sess AS (SELECT SessionID, count(*) AS n FROM features WHERE SessionID IS NOT NULL GROUP BY SessionID),
-factors AS (
-  SELECT r.QuoteKey,
-         CAST({_factor_sql('d')} AS DOUBLE) AS DestinationMA,
-         CAST({_factor_sql('u', True)} AS DOUBLE) AS DurationMA,
-         CAST({_factor_sql('l')} AS DOUBLE) AS LeadTimeMA,
-         CAST({_factor_sql('a')} AS DOUBLE) AS AgeMA,
-         CAST({_factor_sql('h')} AS DOUBLE) AS TransactionHourMA,
-         s.n AS SameSessionQuoteCount, r.Converted AS ConvertedFlag
-  FROM recent r
-  LEFT JOIN tma d ON d.Dimension = 'Destination' AND d.Unit = r.Unit AND d.GroupName = r.GroupName
-                 AND d.Value = r.Destination AND d.Day = r.Day
-  LEFT JOIN tma u ON u.Dimension = 'Duration' AND u.Unit = r.Unit AND u.GroupName = r.GroupName
-                 AND u.Value = CAST(r.Duration AS VARCHAR) AND u.Day = r.Day
-  LEFT JOIN tma l ON l.Dimension = 'LeadTime' AND l.Unit = r.Unit AND l.GroupName = r.GroupName
-                 AND l.Value = CAST(r.LeadTime AS VARCHAR) AND l.Day = r.Day
-  LEFT JOIN tma a ON a.Dimension = 'Age' AND a.Unit = r.Unit AND a.GroupName = r.GroupName
-                 AND a.Value = CAST(r.Age AS VARCHAR) AND a.Day = r.Day
-  LEFT JOIN tma h ON h.Dimension = 'Hour' AND h.Unit = r.Unit AND h.GroupName = r.GroupName
-                 AND h.Value = CAST(r.Hour AS VARCHAR) AND h.Day = r.Day
-  LEFT JOIN sess s ON s.SessionID = r.SessionID)
-"""
-
-_SCORES_SQL = """
-pts AS (
-  SELECT QuoteKey, ConvertedFlag, CAST(
-      2 * CASE WHEN LeadTimeMA >= 18 THEN 2 WHEN LeadTimeMA >= 3 THEN 1 WHEN LeadTimeMA > 1 THEN 0.125 ELSE 0 END
-    + 1 * CASE WHEN DurationMA >= 24 THEN 3 WHEN DurationMA >= 18 THEN 2 WHEN DurationMA >= 9 THEN 1.5
-               WHEN DurationMA >= 3 THEN 1 WHEN DurationMA > 1 THEN 0.25 ELSE 0 END
-    + 1 * CASE WHEN AgeMA >= 18 THEN 3 WHEN AgeMA >= 9 THEN 2 WHEN AgeMA >= 3 THEN 1 WHEN AgeMA > 1 THEN 0.25 ELSE 0 END
-    + 0.5 * CASE WHEN DestinationMA >= 18 THEN 2 WHEN DestinationMA >= 3 THEN 1 WHEN DestinationMA > 1 THEN 0.5 ELSE 0 END
-    + 0.25 * CASE WHEN TransactionHourMA >= 18 THEN 2 WHEN TransactionHourMA >= 3 THEN 1 ELSE 0 END
-    AS DOUBLE) AS Score
-  FROM factors),
-scores AS (
-  SELECT QuoteKey, max(Score) AS Score, max(ConvertedFlag) AS ConvertedFlag,
-         CASE WHEN max(ConvertedFlag) = 0 AND max(Score) > 2 THEN 1 ELSE 0 END AS BotFlag
-  FROM pts GROUP BY QuoteKey),
-batch AS (
-  SELECT f.*, s.BotFlag, TIMESTAMP '2024-09-16 02:00' AS UpdateTime
-  FROM factors f LEFT JOIN scores s USING (QuoteKey))
-"""
-
 QUOTE_BOT_FEATURES_SQL = "WITH " + _FEATURES_SQL + "SELECT * FROM features"
 DIMENSION_DAILY_COUNTS_SQL = "WITH " + _FEATURES_SQL + "," + _COUNTS_SQL + "SELECT * FROM counts"
-TRIMMED_MOVING_AVERAGE_SQL = "WITH " + _FEATURES_SQL + "," + _COUNTS_SQL + "," + _TMA_SQL + "SELECT * FROM tma"
-DEVIATION_FACTORS_SQL = (
-    "WITH " + _FEATURES_SQL + "," + _COUNTS_SQL + "," + _TMA_SQL + "," + _FACTORS_SQL + "SELECT * FROM factors"
-)
-_ALL = "WITH " + _FEATURES_SQL + "," + _COUNTS_SQL + "," + _TMA_SQL + "," + _FACTORS_SQL + "," + _SCORES_SQL
-BOT_SCORES_SQL = _ALL + "SELECT * FROM scores"
-QUOTE_SCORES_REPLACE_SQL = _ALL + (
-    "SELECT QuoteKey, DestinationMA, DurationMA, LeadTimeMA, AgeMA, TransactionHourMA, SameSessionQuoteCount, "
-    "ConvertedFlag, BotFlag, UpdateTime FROM batch"
-)
-BOT_REGISTRY_ACCUMULATE_SQL = _ALL + (
-    "SELECT QuoteKey, DestinationMA AS DestinationMAFactor, DurationMA AS DurationMAFactor, "
-    "LeadTimeMA AS LeadTimeMAFactor, AgeMA AS AgeMAFactor, TransactionHourMA AS TransactionHourMAFactor, "
-    "SameSessionQuoteCount, ConvertedFlag, BotFlag FROM batch WHERE BotFlag = 1"
-)
-FLAGGED_QUOTES_IN_WINDOW_SQL = _ALL + """
-SELECT QuoteKey, QuoteCountryKey, OutletAlphaKey, CreateDate FROM quotes
-WHERE CAST(CreateDate AS DATE) BETWEEN DATE '2024-09-01' AND DATE '2024-09-16'
-  AND NOT starts_with(QuoteKey, 'MY-') AND NOT starts_with(QuoteKey, 'SG-')
-  AND QuoteKey IN (SELECT QuoteKey FROM batch WHERE BotFlag = 1)
-"""
-def _second_run(fragment: str) -> str:
-    """A chain fragment whose intermediate tables are the second run's (suffix 2)."""
-    return re.sub(r"\b(features|stacked|counts|ranked|outl|tma|recent|sess|factors|pts|scores|batch)\b", r"\g<1>2", fragment)
-
-
-# Two runs over the same window: the second run's features carry the first
-# run's quote flags as PriorBot, and its score rows replace the first run's.
-BOT_DETECTION_RERUN_SQL = (
-    _ALL
-    + """,
-features2 AS (
-  SELECT f.QuoteKey, f.SessionID, f.Unit, f.GroupName, f.Day, f.Destination, f.Duration, f.LeadTime, f.Age,
-         f.Hour, f.Converted, coalesce(p.BotFlag, 0) AS PriorBot
-  FROM features f LEFT JOIN scores p USING (QuoteKey)),"""
-    + _second_run(_COUNTS_SQL + "," + _TMA_SQL + "," + _FACTORS_SQL + "," + _SCORES_SQL)
-    + """
-SELECT QuoteKey, DestinationMA, DurationMA, LeadTimeMA, AgeMA, TransactionHourMA, SameSessionQuoteCount,
-       ConvertedFlag, BotFlag, UpdateTime FROM batch2
-UNION ALL
-SELECT QuoteKey, DestinationMA, DurationMA, LeadTimeMA, AgeMA, TransactionHourMA, SameSessionQuoteCount,
-       ConvertedFlag, BotFlag, UpdateTime FROM batch b
-WHERE NOT EXISTS (SELECT 1 FROM batch2 n WHERE n.QuoteKey = b.QuoteKey)
-"""
-)
-
 
 SESSION_QUOTE_COUNTS_SQL = """
 SELECT SessionID, count(*) AS Quotes, count(DISTINCT QuoteKey) AS DistinctQuotes,

@@ -36,6 +36,12 @@ def valid_results(results: DataFrame, kind: str, as_of: str, fresh_days: int = 0
     )
 
 
+def open_claims(claims: DataFrame, results: DataFrame, kind: str = "TAGS", as_of: str = RUN_AS_OF, fresh_days: int = 0) -> DataFrame:
+    """Every claim without a valid result of ``kind``, with its whole text."""
+    done = valid_results(results, kind, as_of, fresh_days).select("ClaimKey")
+    return claims.join(done, on="ClaimKey", how="left_anti").select("ClaimKey", "CreateDate", F.col("EventDescription").alias("Text"))
+
+
 def claim_tagging_queue(
     claims: DataFrame,
     results: DataFrame,
@@ -45,10 +51,9 @@ def claim_tagging_queue(
     k: int = QUEUE_LIMIT,
 ) -> DataFrame:
     """Newest ``k`` claims with no valid result of ``kind``, text cut to 3,000 characters."""
-    done = valid_results(results, kind, as_of, fresh_days).select("ClaimKey")
-    todo = claims.join(done, on="ClaimKey", how="left_anti")
-    top = todo.orderBy(F.col("CreateDate").desc(), F.col("ClaimKey").asc()).limit(k)
-    return top.select("ClaimKey", "CreateDate", F.substring("EventDescription", 1, TEXT_LIMIT).alias("Text"))
+    todo = open_claims(claims, results, kind, as_of, fresh_days)
+    short = todo.withColumn("Text", F.substring("Text", 1, TEXT_LIMIT))
+    return short.orderBy(F.col("CreateDate").desc(), F.col("ClaimKey").asc()).limit(k)
 
 
 def classify_claims(
@@ -90,11 +95,10 @@ def claim_tagging(
     kind: str = "TAGS",
     as_of: str = RUN_AS_OF,
     fresh_days: int = 0,
-    k: int = QUEUE_LIMIT,
     partitions: int | None = None,
     fail_on_error: bool = True,
 ) -> DataFrame:
-    """Queue, classify, log and merge in one run; returns the per-outcome counts.
+    """Classify every open claim by its whole text, log and merge in one run; returns the per-outcome counts.
 
     Every classifier outcome is written to ``log_path`` first, so the
     service is called once per claim even if later steps are retried; the
@@ -102,16 +106,16 @@ def claim_tagging(
     ``state_path``.  With ``fail_on_error`` the run fails at the end, after
     everything is written, when any claim could not be classified.
     """
-    queue = claim_tagging_queue(claims, results, kind, as_of, fresh_days, k)
+    queue = open_claims(claims, results, kind, as_of, fresh_days)
     classify_claims(queue, classify, kind, as_of, partitions).write.mode("overwrite").parquet(log_path)
     log = spark.read.parquet(log_path)
     claim_tags_upsert(results, log.filter(F.col("Error").isNull())).write.mode("overwrite").parquet(state_path)
     summary = log.groupBy(F.lit("MERGE").alias("operation")).agg(
         F.count_if(F.col("Error").isNull()).alias("Succeeded"), F.count_if(F.col("Error").isNotNull()).alias("Failed")
     )
-    failed = log.filter(F.col("Error").isNotNull()).select("ClaimKey").limit(20).collect()
-    if fail_on_error and failed:
-        raise EnrichmentErrors("classification failed for " + ", ".join(r.ClaimKey for r in failed))
+    failed = log.filter(F.col("Error").isNotNull()).count() if fail_on_error else 0
+    if failed:
+        raise EnrichmentErrors(f"classification failed for {failed} claims: see the rows with an Error in {log_path}")
     return summary
 
 

@@ -91,7 +91,7 @@ CONSULTANT_FIELDS = {
 }
 # REST endpoints of the CRM modules.
 ACCOUNTS_URL = "/v11_1/Accounts"
-CONSULTANTS_URL = "/v11_1/COV_Consultant"
+CONSULTANTS_URL = "/v11_1/Consultants"
 BATCH_SIZE = 300
 PLAN_COLUMNS = ["UniqueIdentifier", "OutboxID", "action", "remote_id", "matches"]
 
@@ -217,17 +217,18 @@ def mark_synced(outbox: DataFrame, acks: DataFrame, as_of: str) -> DataFrame:
     """Next outbox state: acknowledged rows get ``isSynced = 'Y'``, the time and the remote id.
 
     ``acks`` holds ``OutboxID`` and ``RemoteID``.  Other rows keep their
-    flag and time and carry no remote id.  Applying the same acks again
+    flag, time and remote id, if the outbox has one.  Applying the same acks again
     gives the same state.
     """
     a = acks.select("OutboxID", F.col("RemoteID").alias("_rid"), F.lit(True).alias("_ack")).distinct()
     joined = outbox.join(a, on="OutboxID", how="left")
     acked = F.coalesce(F.col("_ack"), F.lit(False))
+    earlier = F.col("RemoteID") if "RemoteID" in outbox.columns else F.lit(None).cast("string")
     return joined.select(
-        *[c for c in outbox.columns if c not in ("isSynced", "SyncedDateTime")],
+        *[c for c in outbox.columns if c not in ("isSynced", "SyncedDateTime", "RemoteID")],
         F.when(acked, F.lit("Y")).otherwise(F.col("isSynced")).alias("isSynced"),
         F.when(acked, ts_literal(as_of)).otherwise(F.col("SyncedDateTime")).alias("SyncedDateTime"),
-        F.when(acked, F.col("_rid")).alias("RemoteID"),
+        F.when(acked, F.col("_rid")).otherwise(earlier).alias("RemoteID"),
     )
 
 

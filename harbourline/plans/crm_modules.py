@@ -15,13 +15,13 @@ from harbourline.functions.dates import timestamp_formats, ts_literal
 from harbourline.functions.payloads import money_text, record_struct, to_json_keep_nulls
 from harbourline.plans.crm import CONSULTANT_FIELDS, CONSULTANTS_URL, period_key, resolve_parent_id, sync_plan, sync_payloads
 
-FINANCIAL_URL = "/v11_1/COV_FinancialSummary"
+FINANCIAL_URL = "/v11_1/FinancialSummaries"
 NOTES_URL = "/v11_1/Notes"
 # Financial summary fields filled from monthly actuals.
 ACTUAL_FIELDS = {
     "account_integration_id_c": "UniqueIdentifier",
     "financial_summary_integration_id_c": "PeriodKey",
-    "accounts_cov_financialsummary_1accounts_ida": "ParentID",
+    "account_id": "ParentID",
     "policy_count_actual_c": "PolicyCountText",
     "quote_count_actual_c": "QuoteCountText",
     "gross_sales_actual_c": "GrossSalesText",
@@ -33,6 +33,7 @@ ACTUAL_FIELDS = {
 # Financial summary fields filled from account targets.
 TARGET_FIELDS = {
     "account_integration_id_c": "UniqueIdentifier",
+    "financial_summary_integration_id_c": "PeriodKey",
     "sales_target_c": "SalesTarget",
     "policy_count_target_c": "PolicyCount",
     "currency_code_target_c": "CurrencyCode",
@@ -71,8 +72,12 @@ def consultant_sync(consultants: DataFrame, remote: DataFrame, mode: str = "delt
     return sync_payloads(plan, CONSULTANT_FIELDS, CONSULTANTS_URL)
 
 
-def financial_actual_sync(actuals: DataFrame, remote: DataFrame, mode: str = "delta") -> DataFrame:
-    """Monthly actuals matched on the period key; delta links the remote account and sends text values."""
+def financial_actual_sync(actuals: DataFrame, accounts: DataFrame, records: DataFrame, mode: str = "delta") -> DataFrame:
+    """Monthly actuals matched on the period key; delta links the remote account and sends text values.
+
+    ``accounts`` and ``records`` are snapshots of the CRM's accounts and of its
+    financial records, both with id, key and deleted.
+    """
     parts = period_key(F.col("UniqueIdentifier"), F.col("Month"))
     keyed = actuals.select("*", *[c.alias(n) for n, c in parts.items()])
     if mode.lower() == "full":
@@ -87,7 +92,7 @@ def financial_actual_sync(actuals: DataFrame, remote: DataFrame, mode: str = "de
         plan = rows.withColumn("action", F.lit("insert")).withColumn("remote_id", F.lit(None).cast("string"))
         fields = {k: v for k, v in ACTUAL_FIELDS.items() if v != "ParentID"}
     else:
-        linked = resolve_parent_id(keyed, remote)
+        linked = resolve_parent_id(keyed, accounts)
         rows = linked.select(
             "*",
             F.col("PolicyCount").cast("string").alias("PolicyCountText"),
@@ -95,25 +100,26 @@ def financial_actual_sync(actuals: DataFrame, remote: DataFrame, mode: str = "de
             money_text(F.col("GrossSales")).alias("GrossSalesText"),
             money_text(F.col("Commission")).alias("CommissionText"),
         )
-        plan = sync_plan(rows, remote, "PeriodKey")
+        plan = sync_plan(rows, records, "PeriodKey")
         fields = ACTUAL_FIELDS
     out = sync_payloads(plan.withColumn("OutboxID", F.lit(None).cast("bigint")), fields, FINANCIAL_URL)
     return out.select(F.col("UniqueIdentifier"), "action", "remote_id", "method", "url", "payload")
 
 
-def financial_target_sync(targets: DataFrame, remote: DataFrame) -> DataFrame:
-    """Account targets matched on the account key: insert or update."""
-    plan = sync_plan(targets, remote, "UniqueIdentifier").withColumn("OutboxID", F.lit(None).cast("bigint"))
+def financial_target_sync(targets: DataFrame, records: DataFrame) -> DataFrame:
+    """Monthly account targets matched with the financial record of the account's month: insert or update."""
+    parts = period_key(F.col("UniqueIdentifier"), F.col("Month"))
+    plan = sync_plan(targets.withColumn("PeriodKey", parts["PeriodKey"]), records, "PeriodKey").withColumn("OutboxID", F.lit(None).cast("bigint"))
     return sync_payloads(plan, TARGET_FIELDS, FINANCIAL_URL).select(
         "UniqueIdentifier", "action", "remote_id", "method", "url", "payload"
     )
 
 
-def strike_rate_sync(rates: DataFrame, remote: DataFrame) -> DataFrame:
+def strike_rate_sync(rates: DataFrame, records: DataFrame) -> DataFrame:
     """Monthly strike rates update existing period records only; unmatched periods are skipped."""
     parts = period_key(F.col("UniqueIdentifier"), F.col("Month"))
     keyed = rates.select("*", *[c.alias(n) for n, c in parts.items()])
-    plan = sync_plan(keyed, remote, "PeriodKey", allow_insert=False)
+    plan = sync_plan(keyed, records, "PeriodKey", allow_insert=False)
     payload = to_json_keep_nulls(F.struct(F.col("StrikeRate").cast("string").alias("strike_rate_c")))
     routed = plan.select(
         "UniqueIdentifier", "Month", "PeriodKey", "action", "remote_id",
@@ -136,8 +142,9 @@ def comment_sync(comments: DataFrame, remote: DataFrame) -> DataFrame:
 def mark_comments_synced(comments: DataFrame, acks: DataFrame, as_of: str) -> DataFrame:
     """Acknowledged comments, matched on account, policy and comment, get the sync flag and time."""
     keys = ["UniqueIdentifier", "PolicyNumber", "CallCommentID"]
-    a = acks.select(*keys).distinct().withColumn("_ack", F.lit(True))
-    joined = comments.join(a, on=keys, how="left")
+    a = acks.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct().withColumn("_ack", F.lit(True))
+    same = [comments[k].eqNullSafe(a[f"_{k}"]) for k in keys]
+    joined = comments.join(a, on=same, how="left").drop(*[f"_{k}" for k in keys])
     acked = F.coalesce(F.col("_ack"), F.lit(False))
     return joined.withColumn("isSynced", F.when(acked, F.lit("Y")).otherwise(F.col("isSynced"))).withColumn(
         "SyncedDateTime", F.when(acked, ts_literal(as_of)).otherwise(F.col("SyncedDateTime"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbourline.functions.birthdates import birth_parts, lenient_date
+from harbourline.functions.birthdates import birth_parts, lenient_date, worded_date
 from harbourline.functions.text import blank_to_null, scrub_address, scrub_text, title_words, value_to_null
 from harbourline.plans.sanctions import clean_name, name_fragments
-from harbourline.session import work_path
+from harbourline.session import work_path, written
+from harbourline.tables import read_table
 
 # Missing-address marker of the US address file.
 US_NO_ADDRESS = "-0- "
@@ -44,9 +45,9 @@ def us_parties(entries: DataFrame) -> DataFrame:
         F.lit("US").alias("Country"),
         F.col("SanctionID").cast("bigint").alias("SanctionID"),
         clean_name(F.col("Name")).alias("Name"),
-        dob_text.alias("DOBString"),
+        scrub_text(dob_text).alias("DOBString"),
         F.when(~dob_text.contains("to"), lenient_date(dob_text)).alias("DOB"),
-        us_birth_country(F.col("details")).alias("COB"),
+        scrub_text(us_birth_country(F.col("details"))).alias("COB"),
     )
 
 
@@ -127,3 +128,47 @@ def publish(spark: SparkSession, outputs: dict[str, DataFrame], label: str) -> D
     root = work_path(spark, label, fresh=True)
     write_outputs(outputs, root)
     return spark.read.parquet(f"{root}/names")
+
+
+def listed_parties(entries: DataFrame, country: str) -> DataFrame:
+    """Birth and entity details of every individual on the US, AU or NZ list, a row per list entry."""
+    rows = entries.filter(F.col("List") == country)
+    text, extra = F.col("DOBString"), []
+    if country == "US":
+        rows = rows.filter(F.col("isIndividual") == "individual")
+        text = us_birth_text(F.col("details"))
+    elif country == "AU":
+        rows = rows.filter(F.lower("Type") == "individual")
+        extra = [F.col("ControlDate")]
+    else:
+        text = F.col("DOB_1")
+    name = F.concat_ws(" ", "Name_1", "LastName") if country == "NZ" else F.col("Name")
+    reference = [F.col("EntryID").alias("Reference")] if country == "NZ" else []
+    parties = rows.select(
+        F.lit(country).alias("Country"), "SanctionID", *reference, clean_name(name).alias("Name"), scrub_text(text).alias("DOBString"), *extra
+    )
+    dated = worded_date(F.col("DOBString"))
+    dob = F.when(~F.col("DOBString").contains("to"), dated) if country == "US" else dated
+    parties = parties.withColumn("DOB", dob)
+    parts = [c.alias(n) for n, c in birth_parts(F.col("DOB")).items()]
+    return parties.select("Country", "SanctionID", *(["Reference"] if reference else []), "Name", "DOBString", "DOB", *parts, *(["ControlDate"] if extra else []))
+
+
+def publish_parties(spark: SparkSession, folder: str, country: str) -> DataFrame:
+    """Write the birth-date and entity tables of one list and return the rows that both are taken from."""
+    parties = written(spark, listed_parties(read_table(spark, folder, "foreign_sanction_entries"), country), f"parties_{country}")
+    write_outputs({"birth_dates": parties.drop("Name", "ControlDate"), "entities": parties.drop("DOB", "MOB", "YOBStart", "YOBEnd")},
+                  work_path(spark, f"sanctions_{country}", fresh=True))
+    return parties
+
+
+def run_us_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_parties(spark, folder, "US")
+
+
+def run_au_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_parties(spark, folder, "AU")
+
+
+def run_nz_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_parties(spark, folder, "NZ")

@@ -14,8 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHUFFLE_PARTITIONS_DEFAULT = 8
-
 
 def build_session(
     app_name: str = "harbourline",
@@ -44,10 +42,11 @@ def build_session(
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
         "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions or SHUFFLE_PARTITIONS_DEFAULT),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if shuffle_partitions:  # else the cluster's own setting holds
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

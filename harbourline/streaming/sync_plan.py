@@ -23,6 +23,12 @@ from harbourline.plans.crm import PLAN_COLUMNS, pending_latest, remote_matches,
 from harbourline.session import discard, work_path
 
 
+LOG_SCHEMA = (
+    "UniqueIdentifier string, OutboxID bigint, action string, remote_id string, matches bigint, "
+    "ChangeTime timestamp_ntz, batch_id int"
+)
+
+
 def plan_log_writer(matches: DataFrame, log_path: str):
     """A ``foreachBatch`` function that plans one batch and writes it under its batch id.
 
@@ -56,7 +62,7 @@ def run_stream_sync_plan(
     remote: DataFrame,
     log_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1_000,
 ) -> DataFrame:
     """Plan every outbox file available under ``source`` and stop; return the current plan."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
@@ -73,4 +79,5 @@ def run_stream_sync_plan(
         query.awaitTermination()
     finally:
         discard(spark, matches_path)
-    return current_plan(spark.read.parquet(log_path))
+    # A run that found nothing pending leaves a log without files.
+    return current_plan(spark.read.schema(LOG_SCHEMA).parquet(log_path))

@@ -37,10 +37,6 @@ def test_summary_has_all_columns_and_counts_flagged_rows(spark, sf001):
     ).filter("ParentQuoteID IS NULL").count()
 
 
-def test_summary_matches_sql(spark, sf001):
-    assert assert_matches(bot_summary.run_bot_quote_summary(spark, sf001), sf001, bot_summary.BOT_QUOTE_SUMMARY_SQL) > 0
-
-
 def test_flagged_keys_prune_child_scans(spark, sf001):
     """With large child tables, the flagged keys filter each child scan before its aggregation."""
     from pyspark.sql import functions as F

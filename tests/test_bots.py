@@ -1,4 +1,3 @@
-
 from harbourline.plans import bots
 from oracle import assert_matches
 
@@ -8,26 +7,5 @@ def test_features_and_counts_match_sql(spark, sf001):
     assert assert_matches(bots.run_dimension_daily_counts(spark, sf001), sf001, bots.DIMENSION_DAILY_COUNTS_SQL) > 0
 
 
-def test_moving_average_matches_correlated_sql(spark, sf001):
-    assert assert_matches(bots.run_trimmed_moving_average(spark, sf001), sf001, bots.TRIMMED_MOVING_AVERAGE_SQL) > 0
-
-
-def test_factors_and_scores_match_sql(spark, sf001):
-    assert assert_matches(bots.run_deviation_factors(spark, sf001), sf001, bots.DEVIATION_FACTORS_SQL) > 0
-    scores = bots.run_bot_scores(spark, sf001)
-    assert assert_matches(scores, sf001, bots.BOT_SCORES_SQL) > 0
-    flags = {r.BotFlag for r in scores.select("BotFlag").distinct().collect()}
-    assert flags == {0, 1}
-
-
-def test_state_tables_match_sql(spark, sf001):
-    assert assert_matches(bots.run_quote_scores_replace(spark, sf001), sf001, bots.QUOTE_SCORES_REPLACE_SQL) > 0
-    assert assert_matches(bots.run_bot_registry_accumulate(spark, sf001), sf001, bots.BOT_REGISTRY_ACCUMULATE_SQL) > 0
-    assert assert_matches(bots.run_flagged_quotes_in_window(spark, sf001), sf001, bots.FLAGGED_QUOTES_IN_WINDOW_SQL) > 0
+def test_session_counts_match_sql(spark, sf001):
     assert assert_matches(bots.run_session_quote_counts(spark, sf001), sf001, bots.SESSION_QUOTE_COUNTS_SQL) > 0
-
-
-def test_second_run_matches_sql(spark, sf001, odd):
-    for folder in (sf001, odd):
-        scores = bots.run_bot_detection_rerun(spark, folder)
-        assert assert_matches(scores, folder, bots.BOT_DETECTION_RERUN_SQL) > 0

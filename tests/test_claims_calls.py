@@ -100,13 +100,14 @@ def test_claim_tagging_run_logs_merges_and_fails_at_end(spark, sf001, scratch):
         return "OK: tagged"
 
     with pytest.raises(claims.EnrichmentErrors):
-        claims.claim_tagging(spark, notes, results, classify, f"{scratch}/log", f"{scratch}/state", k=50)
+        claims.claim_tagging(spark, notes, results, classify, f"{scratch}/log", f"{scratch}/state")
     log = spark.read.parquet(f"{scratch}/log")
-    assert log.count() == 50
+    open_claims = claims.open_claims(notes, results).count()
+    assert log.count() == open_claims
     state = spark.read.parquet(f"{scratch}/state")
     merged = state.filter("ClassificationText = 'OK: tagged'").select("ClaimKey").distinct().count()
     assert merged == log.filter("Error IS NULL").count()
     summary = claims.claim_tagging(
-        spark, notes, results, classify, f"{scratch}/log2", f"{scratch}/state2", k=50, fail_on_error=False
+        spark, notes, results, classify, f"{scratch}/log2", f"{scratch}/state2", fail_on_error=False
     ).first()
-    assert summary.Succeeded + summary.Failed == 50
+    assert summary.Succeeded + summary.Failed == open_claims

@@ -50,9 +50,9 @@ def test_links_first_and_last(spark):
 
 
 def test_variance_status_cases(spark):
-    df = spark.createDataFrame([("5",), ("-1",), ("0",), ("abc",), (None,), ("nan",), (" NaN ",), ("",)], "v string")
+    df = spark.createDataFrame([("5",), ("-1",), ("0",), ("abc",), (None,), ("nan",), (" NaN ",), ("",), ("5d",), ("7f",)], "v string")
     got = [r.s for r in df.select(variance_status(F.col("v")).alias("s")).collect()]
-    assert got == ["yellow", "red", "green", "none", "none", "green", "green", "none"]
+    assert got == ["yellow", "red", "green", "none", "none", "green", "green", "none", "none", "none"]
 
 
 def test_utf16_scan_keeps_fields(spark, scratch):
