@@ -41,7 +41,7 @@ class BytePairs:
     ``remembered`` bounds the words kept.
     """
 
-    def __init__(self, content: bytes, remembered: int = 500_000) -> None:
+    def __init__(self, content: bytes, remembered: int = 150_000) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.words: dict[str, bytes] = _Remembered(self.encoding)

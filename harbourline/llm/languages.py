@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from harbourline.llm.samples import held_out, sample_rows
-from harbourline.llm.words import Vocabulary, utf8
+from harbourline.llm.words import Vocabulary, small_batches, utf8
 from harbourline.tables import read_table
 
 #: Label of a text without any letter.
@@ -182,7 +182,7 @@ def train(documents: DataFrame, sample: int = TRAINING_DOCUMENTS, words: int = T
     chosen = sample_rows(known, "doc_id", sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts: Counter = Counter()
             for text, lang in zip(utf8(batch.column("text")), batch.column("lang").to_pylist(), strict=True):
                 counts.update((lang, word) for word in letter_runs(text))
@@ -211,7 +211,7 @@ def identify(documents: DataFrame, tagger: ByteTagger | None, *keep: str) -> Dat
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, evidence = Vocabulary(), np.zeros((0, 1))
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = utf8(batch.column("text"))
             langs, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             usable = [i for i, text in enumerate(texts) if tagger and text and has_letter(text)]

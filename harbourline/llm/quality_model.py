@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbourline.llm.samples import held_out, sample_rows
-from harbourline.llm.words import Vocabulary, utf8
+from harbourline.llm.words import Vocabulary, small_batches, utf8
 from harbourline.tables import read_table
 
 BUCKETS, DIMENSIONS = 1 << 16, 8
@@ -103,7 +103,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = LABELLED_DOCUME
     chosen = documents.select("doc_id", "text").join(sample_rows(known, "doc_id", sample), "doc_id").where("text is not null")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [document_features(text) for text in utf8(batch.column("text"))]
             features = [pa.array([f[k].tobytes() for f in found], pa.binary()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality").cast(pa.int64()), *features], names=["doc_id", "quality", "used", "shares"])
@@ -125,7 +125,7 @@ def score(documents: DataFrame, classifier: SubwordClassifier) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = lambda: (Vocabulary(), np.zeros((0, 2)), np.zeros(0, np.uint64))
         vocabulary, sums, hashes = start()
-        for batch in batches:
+        for batch in small_batches(batches):
             numbers = [vocabulary.numbers((text or b"").split()) for text in utf8(batch.column("text"))]
             if fresh := vocabulary.take_fresh():
                 features = [word_features(word) for word in fresh]

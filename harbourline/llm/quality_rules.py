@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from harbourline.llm.samples import sample_rows
-from harbourline.llm.words import Vocabulary, utf8
+from harbourline.llm.words import Vocabulary, small_batches, utf8
 from harbourline.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -89,7 +89,7 @@ def measure(documents: DataFrame, *keep: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text in utf8(batch.column("text")):
                 rows.append(text_statistics(text, vocabulary))

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+
+#: Texts that a task holds as Python objects at once.
+TEXTS_AT_ONCE = 1_000
 
 
 class Vocabulary(dict):
@@ -12,7 +18,7 @@ class Vocabulary(dict):
     after a batch starts over with an empty vocabulary.
     """
 
-    def __init__(self, limit: int = 400_000) -> None:
+    def __init__(self, limit: int = 200_000) -> None:
         super().__init__()
         self.limit = limit
         self.fresh: list[bytes] = []
@@ -33,6 +39,13 @@ class Vocabulary(dict):
         return len(self) > self.limit
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that memory does not follow Spark's batch size."""
+    for batch in batches:
+        for start in range(0, max(batch.num_rows, 1), rows):
+            yield batch.slice(start, rows)
+
+
 def utf8(column) -> list[bytes | None]:
     """An Arrow string column as bytes; splitting bytes cuts at ASCII white space only."""
     return column.cast("large_binary").to_pylist()
