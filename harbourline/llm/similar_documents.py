@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ SPARE_PART = 5
 BROADCAST_ROWS = 1_000_000
 #: Most documents, and most n-grams, of either side of a block of the product.
 BLOCK_DOCUMENTS, BLOCK_GRAMS = 1_024, 2_000_000
+#: Owner of an n-gram that its batch has counted already.
+NOBODY = (1 << 32) - 1
 #: Bytes of text hashed together.
 CHUNK = 1 << 20
 
@@ -152,19 +155,22 @@ def describe(documents: DataFrame) -> DataFrame:
 def shared_counts(documents: DataFrame, buckets: int) -> DataFrame:
     """For each set, how many n-grams of its lengthened prefix other documents' prefixes hold: key, shared.
 
-    Postings travel in blocks, one for each Arrow batch and range of hashes.
-    An n-gram that a batch holds several times is counted there and sent once,
-    so a frequent n-gram costs one posting a batch.
+    Postings travel in blocks, one for each Arrow batch and range of hashes,
+    and the counts travel back to their batch in blocks too, so neither step
+    makes a row per document and range.  An n-gram that a batch holds several
+    times is counted there and sent once: a frequent one costs one posting a
+    batch.
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for number, batch in enumerate(batches):
             prefixes: dict[int, np.ndarray] = {}
             for grams in gram_sets(utf8(batch.column("text"))):
                 if size := len(grams):
                     prefixes[set_key(grams)] = grams[: size - least_shared(size) + spare(size)]
             if not prefixes:
                 continue
+            source = (TaskContext.get().partitionId() << 32) + number
             keys = np.fromiter(prefixes, np.int64, len(prefixes))
             grams = np.concatenate(list(prefixes.values()))
             owners = np.repeat(np.arange(len(keys), dtype=np.uint32), [len(p) for p in prefixes.values()])
@@ -172,48 +178,50 @@ def shared_counts(documents: DataFrame, buckets: int) -> DataFrame:
             grams, owners = grams[order], owners[order]
             new = np.concatenate(([True], grams[1:] != grams[:-1]))
             again = ~new | np.concatenate((~new[1:], [False]))
-            counted = np.bincount(owners[again], minlength=len(keys))
-            grams, owners = grams[new], np.where(again, np.uint32(len(keys)), owners)[new]
+            counted = np.bincount(owners[again], minlength=len(keys)).astype(np.uint32)
+            # The batch has counted its repeated n-grams itself: they are sent without an owner.
+            grams, owners = grams[new], np.where(again, np.uint32(NOBODY), owners)[new]
             cuts = np.searchsorted(grams, np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64))
-            rows = []
-            for bucket, (g, o) in enumerate(zip(np.split(grams, cuts), np.split(owners, cuts), strict=True)):
-                if len(g):
-                    used, local = np.unique(o, return_inverse=True)
-                    known = used < len(keys)
-                    rows.append((bucket, g.tobytes(), local.astype(np.uint16 if len(used) < 1 << 16 else np.uint32).tobytes(), keys[used[known]].tobytes(), None, None))
-            found = np.flatnonzero(counted)
-            rows += [(int(keys[i]) % buckets, None, None, None, int(keys[i]), int(counted[i])) for i in found]
-            columns = zip(*rows, strict=True)
-            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["bucket", "grams", "owners", "keys", "key", "shared"])
+            parts = enumerate(zip(np.split(grams, cuts), np.split(owners, cuts), strict=True))
+            rows = [(bucket, source, g.tobytes(), o.tobytes(), None, None) for bucket, (g, o) in parts if len(g)]
+            rows.append((source % buckets, source, None, None, keys.tobytes(), counted.tobytes()))
+            types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "source", "grams", "owners", "keys", "counted"])
 
     def count(table: pa.Table) -> pa.Table:
-        """Postings of one bucket whose n-gram came from several batches, by set."""
-        grams, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        keys, base = [np.zeros(0, np.int64)], 0
-        given = table.filter(table["key"].is_valid())
-        for g, o, k in zip(*(table[c].drop_null().to_pylist() for c in ("grams", "owners", "keys")), strict=True):
-            known = np.frombuffer(k, np.int64)
-            grams.append(np.frombuffer(g, np.uint64))
-            local = np.frombuffer(o, np.uint16 if len(o) == 2 * len(grams[-1]) else np.uint32).astype(np.int64)
-            owners.append(np.where(local < len(known), local + base, -1))
-            keys.append(known)
-            base += len(known)
-        grams, owners, keys = map(np.concatenate, (grams, owners, keys))
+        """For each block of one bucket, the owners of n-grams that other batches hold too, once per n-gram."""
+        given = table.filter(table["keys"].is_valid()).select(["source", "owners", "keys", "counted"])
+        posted = table.filter(table["grams"].is_valid())
+        blocks = [np.frombuffer(g, np.uint64) for g in posted["grams"].to_pylist()]
+        if not blocks:
+            return given
+        grams = np.concatenate(blocks)
         order = np.argsort(grams, kind="stable")
         same = grams[order[1:]] == grams[order[:-1]]
         shared = np.zeros(len(grams), bool)
         shared[order[1:][same]] = shared[order[:-1][same]] = True
-        counts = np.bincount(owners[shared & (owners >= 0)], minlength=len(keys))
+        found = []
+        for own, hit in zip(posted["owners"].to_pylist(), np.split(shared, np.cumsum([len(b) for b in blocks])[:-1]), strict=True):
+            owners = np.frombuffer(own, np.uint32)[hit]
+            found.append(owners[owners != NOBODY].tobytes())
+        nothing = pa.nulls(len(found), pa.binary())
+        answers = pa.table({"source": posted["source"], "owners": pa.array(found, pa.binary()), "keys": nothing, "counted": nothing})
+        return pa.concat_tables([answers, given])
+
+    def total(table: pa.Table) -> pa.Table:
+        """Add up the counts of one batch."""
+        keys, counted = (np.frombuffer(table[c].drop_null()[0].as_py(), t) for c, t in (("keys", np.int64), ("counted", np.uint32)))
+        counts = counted.astype(np.int64)
+        for owners in table["owners"].drop_null().to_pylist():
+            counts += np.bincount(np.frombuffer(owners, np.uint32), minlength=len(keys))
         found = np.flatnonzero(counts)
-        return pa.table({
-            "key": pa.concat_arrays([pa.array(keys[found]), given["key"].combine_chunks()]),
-            "shared": pa.concat_arrays([pa.array(counts[found], pa.int64()), given["shared"].combine_chunks()]),
-        })
+        return pa.table({"key": keys[found], "shared": counts[found]})
 
     texts = documents.select("text").where("text is not null")
-    postings = texts.mapInArrow(post, "bucket int, grams binary, owners binary, keys binary, key long, shared long")
-    return postings.groupBy("bucket").applyInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    postings = texts.mapInArrow(post, "bucket int, source long, grams binary, owners binary, keys binary, counted binary")
+    answers = postings.groupBy("bucket").applyInArrow(count, "source long, owners binary, keys binary, counted binary")
+    return answers.groupBy("source").applyInArrow(total, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
 
 
 def candidate_sets(documents: DataFrame, described: DataFrame) -> DataFrame:
