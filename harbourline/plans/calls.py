@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from harbourline.functions.dates import ts_literal
 from harbourline.session import work_path
+from harbourline.sources.snapshots import snapshot_exists
 from harbourline.tables import read_table
 
 EXCLUDED_TEAM = "Medical Assist"
@@ -60,11 +61,7 @@ def append_transcripts(spark: SparkSession, calls: DataFrame, table_path: str, a
 
     Calls already present count as done, so a rerun appends nothing new.
     """
-    try:
-        done = spark.read.parquet(table_path).select("MetaDataID").distinct()
-        done.limit(1).collect()
-    except Exception:
-        done = None
+    done = spark.read.parquet(table_path).select("MetaDataID").distinct() if snapshot_exists(spark, table_path) else None
     queue = call_transcript_queue(calls, as_of, done)
     segments = transcript_segments(queue, as_of)
     segments.write.mode("append").parquet(table_path)

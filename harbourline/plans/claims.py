@@ -24,16 +24,19 @@ QUEUE_LIMIT = 10_000
 RUN_AS_OF = "2024-09-16 01:00"
 
 
-def valid_results(results: DataFrame, kind: str, as_of: str, fresh_days: int = 0) -> DataFrame:
-    """Results of ``kind`` that hold ``OK``, no error phrase, and are fresh enough."""
+def successful_results(results: DataFrame, kind: str) -> DataFrame:
+    """Results of ``kind`` that hold ``OK`` and no error phrase."""
     text = F.col("ClassificationText")
     ok = text.ilike("%OK%")
     for phrase in ERROR_PHRASES:
         ok = ok & ~text.ilike(f"%{phrase}%")
+    return results.filter((F.lower(F.col("Classification")) == F.lit(kind.lower())) & ok)
+
+
+def valid_results(results: DataFrame, kind: str, as_of: str, fresh_days: int = 0) -> DataFrame:
+    """Successful results of ``kind`` that are fresh enough."""
     cut = F.to_timestamp_ntz(F.date_format(F.date_sub(F.to_date(ts_literal(as_of)), int(fresh_days)), "yyyy-MM-dd"))
-    return results.filter(
-        (F.lower(F.col("Classification")) == F.lit(kind.lower())) & ok & (F.col("UpdateTime") >= cut)
-    )
+    return successful_results(results, kind).filter(F.col("UpdateTime") >= cut)
 
 
 def open_claims(claims: DataFrame, results: DataFrame, kind: str = "TAGS", as_of: str = RUN_AS_OF, fresh_days: int = 0) -> DataFrame:
@@ -81,6 +84,20 @@ def claim_tags_upsert(results: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def claim_tag_trends(claims: DataFrame, results: DataFrame) -> DataFrame:
+    """Claims per month and tag, by each claim's latest successful classification.
+
+    Tags are the parts between ``;`` after the text's first ``:``.  A claim
+    without tags counts under a NULL tag.
+    """
+    latest = successful_results(results, "TAGS").groupBy("ClaimKey").agg(F.max(F.struct("UpdateTime", "ClassificationText")).alias("_last"))
+    listed = F.split(F.get(F.split("_last.ClassificationText", ":", 2), 1), ";")
+    tags = F.array_distinct(F.filter(F.transform(listed, lambda t: F.lower(F.trim(t))), lambda t: t != ""))
+    months = claims.select("ClaimKey", F.trunc("CreateDate", "month").alias("Month")).distinct()
+    tagged = months.join(latest, on="ClaimKey").select("Month", F.explode_outer(tags).alias("Tag"))
+    return tagged.groupBy("Month", "Tag").agg(F.count(F.lit(1)).alias("Claims"))
+
+
 class EnrichmentErrors(RuntimeError):
     """Some claims could not be classified; their rows are in the written log."""
 
@@ -123,6 +140,10 @@ def run_claim_tagging_queue(spark: SparkSession, folder: str) -> DataFrame:
     return claim_tagging_queue(read_table(spark, folder, "claim_notes"), read_table(spark, folder, "claim_results"))
 
 
+def run_claim_tag_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return claim_tag_trends(read_table(spark, folder, "claim_notes"), read_table(spark, folder, "claim_results"))
+
+
 CLAIM_TAGGING_QUEUE_SQL = """
 WITH valid AS (
   SELECT ClaimKey FROM claim_results
@@ -134,3 +155,19 @@ SELECT ClaimKey, CreateDate, left(EventDescription, 3000) AS Text FROM claim_not
 WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.ClaimKey = c.ClaimKey)
 ORDER BY CreateDate DESC, ClaimKey LIMIT 10000
 """
+
+CLAIM_TAG_TRENDS_SQL = """
+WITH latest AS (
+  SELECT ClaimKey, ClassificationText AS txt FROM claim_results
+  WHERE lower(Classification) = 'tags' AND ClassificationText ILIKE '%ok%'
+    AND NOT regexp_matches(ClassificationText, '(?i)request rate|model not supported|error|credits per subscription exceeded')
+  QUALIFY row_number() OVER (PARTITION BY ClaimKey ORDER BY UpdateTime DESC NULLS LAST, ClassificationText DESC) = 1),
+tags AS (
+  SELECT ClaimKey, CASE WHEN contains(txt, ':') THEN list_distinct(list_filter(
+    list_transform(string_split(substr(txt, instr(txt, ':') + 1), ';'), lambda x: lower(trim(x, ' '))), lambda x: x <> '')) ELSE [] END AS tags
+  FROM latest),
+months AS (SELECT DISTINCT ClaimKey, CAST(date_trunc('month', CreateDate) AS DATE) AS Month FROM claim_notes)
+SELECT Month, Tag, count(*) AS Claims
+FROM (SELECT Month, unnest(CASE WHEN len(tags) = 0 THEN [NULL] ELSE tags END) AS Tag FROM months JOIN tags USING (ClaimKey))
+GROUP BY ALL
+"""

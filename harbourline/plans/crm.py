@@ -93,6 +93,7 @@ CONSULTANT_FIELDS = {
 ACCOUNTS_URL = "/v11_1/Accounts"
 CONSULTANTS_URL = "/v11_1/Consultants"
 BATCH_SIZE = 300
+DELETE_BATCH_SIZE = 1_000
 PLAN_COLUMNS = ["UniqueIdentifier", "OutboxID", "action", "remote_id", "matches"]
 
 
@@ -171,13 +172,6 @@ def account_sync_payloads(outbox: DataFrame, remote: DataFrame) -> DataFrame:
     return sync_payloads(plan, ACCOUNT_FIELDS, ACCOUNTS_URL)
 
 
-def consultant_payloads(consultants: DataFrame, remote: DataFrame) -> DataFrame:
-    """The 10-field consultant record, brackets stripped from the user type."""
-    rows = consultants.withColumn("UserType", F.translate(F.col("UserType"), "()", ""))
-    plan = sync_plan(pending_latest(rows), remote, "UniqueIdentifier")
-    return sync_payloads(plan, CONSULTANT_FIELDS, CONSULTANTS_URL)
-
-
 def request_batches(items: DataFrame, key: str, size: int = BATCH_SIZE, bucket_rows: int = 100_000) -> DataFrame:
     """Assign each item to an envelope of at most ``size`` items.
 
@@ -199,13 +193,14 @@ def request_batches(items: DataFrame, key: str, size: int = BATCH_SIZE, bucket_r
 
 
 def request_envelopes(batched: DataFrame, key: str) -> DataFrame:
-    """One ``{"requests": [{url, method, data}, ...]}`` document per envelope.
+    """One ``{"requests": [{url, method, data}, ...]}`` document per envelope; without ``payload`` there is no data.
 
     An envelope holds at most the batch size, so collecting its items is
     bounded; items are ordered by key inside the document.
     """
-    item = F.concat(F.expr("substring(to_json(struct(url, method)), 1, length(to_json(struct(url, method))) - 1)"),
-                    F.lit(',"data":'), F.col("payload"), F.lit("}"))
+    item = F.to_json(F.struct("url", "method"))
+    if "payload" in batched.columns:
+        item = F.concat(F.substr(item, F.lit(1), F.length(item) - 1), F.lit(',"data":'), F.col("payload"), F.lit("}"))
     grouped = batched.groupBy("BatchId").agg(F.sort_array(F.collect_list(F.struct(F.col(key).alias("k"), item.alias("j")))).alias("_items"))
     body = F.array_join(F.transform(F.col("_items"), lambda x: x["j"]), ",")
     return grouped.select(
@@ -213,6 +208,12 @@ def request_envelopes(batched: DataFrame, key: str) -> DataFrame:
     )
 
 
+def delete_requests(remote: DataFrame, module: str = "Accounts") -> DataFrame:
+    """A delete request for each live record of a module: id, url, method."""
+    live = remote.filter((F.col("deleted") == 0) & F.col("id").isNotNull()).select("id").distinct()
+    return live.select("id", F.concat(F.lit(f"/v10/{module}/"), "id").alias("url"), F.lit("DELETE").alias("method"))
+
+
 def mark_synced(outbox: DataFrame, acks: DataFrame, as_of: str) -> DataFrame:
     """Next outbox state: acknowledged rows get ``isSynced = 'Y'``, the time and the remote id.
 
@@ -283,6 +284,15 @@ def run_account_request_batches(spark: SparkSession, folder: str, envelopes_path
     return batched.select("UniqueIdentifier", "BatchId", "BatchSize")
 
 
+def run_record_delete_requests(spark: SparkSession, folder: str, module: str = "Accounts", envelopes_path: str | None = None) -> DataFrame:
+    """Envelopes that clear a module before a full load; writes one JSON document per envelope."""
+    requests = written(spark, delete_requests(read_table(spark, folder, "remote_records"), module), "delete_requests")
+    batched = request_batches(requests, "id", DELETE_BATCH_SIZE)
+    path = envelopes_path or work_path(spark, "delete_envelopes", fresh=True)
+    request_envelopes(batched, "id").write.mode("overwrite").parquet(path)
+    return batched.select("id", F.col("url").alias("Url"), F.col("method").alias("Method"), "BatchId", "BatchSize")
+
+
 def run_remote_parent_link(spark: SparkSession, folder: str) -> DataFrame:
     out = resolve_parent_id(read_table(spark, folder, "crm_accounts"), read_table(spark, folder, "remote_records"))
     return out.select("OutboxID", "UniqueIdentifier", "ParentID", F.col("ParentStatus").alias("Status"))

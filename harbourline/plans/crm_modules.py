@@ -8,12 +8,13 @@ on a period key built from the account and the month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbourline.functions.dates import timestamp_formats, ts_literal
-from harbourline.functions.payloads import money_text, record_struct, to_json_keep_nulls
+from harbourline.functions.payloads import money_text, to_json_keep_nulls
 from harbourline.plans.crm import CONSULTANT_FIELDS, CONSULTANTS_URL, period_key, resolve_parent_id, sync_plan, sync_payloads
+from harbourline.tables import read_table
 
 FINANCIAL_URL = "/v11_1/FinancialSummaries"
 NOTES_URL = "/v11_1/Notes"
@@ -194,6 +195,67 @@ def mark_contacts_synced(employees: DataFrame, acks: DataFrame, as_of: str) -> D
     )
 
 
-def record_payload(df: DataFrame, fields) -> DataFrame:
-    """Payload text of each row under a field map (used by full loads)."""
-    return df.select(to_json_keep_nulls(record_struct(df, fields)).alias("payload"))
+def financial_record_audit(financials: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Where the CRM's monthly records and the warehouse's actuals disagree, one row per period key.
+
+    ``financials`` holds both sides and ``accounts`` is the CRM's account
+    snapshot.  Both sides meet in one aggregation per key.
+    """
+    figures = ["PolicyCount", "QuoteCount", "GrossSales"]
+    is_actual = (F.col("Source") == "Warehouse") & F.col("UniqueIdentifier").isNotNull() & F.col("Month").isNotNull()
+    is_record = (F.col("Source") == "CRM") & (F.col("deleted") == 0) & F.col("name").isNotNull()
+    side = F.struct("UniqueIdentifier", "account_id", *figures)
+    own_key = period_key(F.col("UniqueIdentifier"), F.col("Month"))["PeriodKey"]
+    rows = financials.filter(is_actual | is_record).select(
+        F.when(is_actual, own_key).otherwise(F.col("name")).alias("PeriodKey"),
+        F.when(is_actual, side).alias("actual"),
+        F.when(is_record, side).alias("record"),
+    )
+    keys = rows.groupBy("PeriodKey").agg(
+        F.count("actual").alias("Actuals"), F.count("record").alias("Records"), F.max("actual").alias("actual"), F.max("record").alias("record")
+    )
+    live = accounts.filter((F.col("deleted") == 0) & F.col("key").isNotNull())
+    known = live.select(F.col("key").alias("_key")).distinct()
+    linked = live.select(F.col("key").alias("_owner"), F.col("id").alias("_id")).distinct()
+    joined = keys.join(known, on=F.col("actual.UniqueIdentifier") == F.col("_key"), how="left").join(
+        linked, on=(F.col("actual.UniqueIdentifier") == F.col("_owner")) & (F.col("record.account_id") == F.col("_id")), how="left"
+    )
+    same = F.lit(True)
+    for name in figures:
+        same = same & F.coalesce(F.col(f"actual.{name}") == F.col(f"record.{name}"), F.lit(False))
+    status = (
+        F.when(F.col("Actuals") == 0, "orphan")
+        .when(F.col("Records") == 0, "missing")
+        .when((F.col("Actuals") > 1) | (F.col("Records") > 1), "ambiguous")
+        .when(F.col("_key").isNull(), "missing_parent")
+        .when(F.col("_owner").isNull(), "wrong_account")
+        .when(~same, "outdated")
+        .otherwise("ok")
+    )
+    single = (F.col("Actuals") == 1) & (F.col("Records") == 1)
+    gap = F.when(single, F.col("actual.GrossSales") - F.col("record.GrossSales")).cast("decimal(19,2)")
+    return joined.select("PeriodKey", "Actuals", "Records", status.alias("Status"), gap.alias("SalesGap"))
+
+
+def run_financial_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return financial_record_audit(read_table(spark, folder, "account_financials"), read_table(spark, folder, "remote_records"))
+
+
+FINANCIAL_RECORD_AUDIT_SQL = """
+WITH a AS (
+  SELECT right(UniqueIdentifier, 7) || '/' || strftime(Month, '%b/%Y') AS PeriodKey, count(*) AS n,
+         any_value(UniqueIdentifier) AS owner, any_value(PolicyCount) AS p, any_value(QuoteCount) AS q, any_value(GrossSales) AS g
+  FROM account_financials WHERE Source = 'Warehouse' AND UniqueIdentifier IS NOT NULL AND Month IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT name AS PeriodKey, count(*) AS n, any_value(account_id) AS account, any_value(PolicyCount) AS p,
+         any_value(QuoteCount) AS q, any_value(GrossSales) AS g
+  FROM account_financials WHERE Source = 'CRM' AND deleted = 0 AND name IS NOT NULL GROUP BY 1),
+live AS (SELECT key, id FROM remote_records WHERE deleted = 0)
+SELECT PeriodKey, coalesce(a.n, 0) AS Actuals, coalesce(r.n, 0) AS Records,
+  CASE WHEN a.n IS NULL THEN 'orphan' WHEN r.n IS NULL THEN 'missing' WHEN a.n > 1 OR r.n > 1 THEN 'ambiguous'
+       WHEN NOT EXISTS (SELECT 1 FROM live WHERE key = a.owner) THEN 'missing_parent'
+       WHEN NOT EXISTS (SELECT 1 FROM live WHERE key = a.owner AND id = r.account) THEN 'wrong_account'
+       WHEN a.p = r.p AND a.q = r.q AND a.g = r.g THEN 'ok' ELSE 'outdated' END AS Status,
+  CASE WHEN a.n = 1 AND r.n = 1 THEN a.g - r.g END AS SalesGap
+FROM a FULL JOIN r USING (PeriodKey)
+"""

@@ -9,6 +9,7 @@ from harbourline.functions.codes import CHANNEL_CODES, map_codes, product_key
 from harbourline.functions.dates import date_literal
 from harbourline.operators.joins import join_latest
 from harbourline.operators.state import snapshot_changed
+from harbourline.session import work_path
 from harbourline.sources.snapshots import dated_snapshot, snapshot_exists, snapshot_path
 from harbourline.tables import read_table
 
@@ -62,6 +63,43 @@ def unmapped_products(quotes: DataFrame, mapping: DataFrame | None = None, as_of
     return plans.withColumn("Updated", F.date_format(date_literal(as_of), "yyyyMMdd"))
 
 
+def outlets_without_venture(outlets: DataFrame, policies: DataFrame, group: str) -> DataFrame:
+    """Latest outlet versions of one group that have no joint venture, with the outlet's first and last sale."""
+    missing = outlets.filter(
+        (F.col("GroupCode") == group) & (F.col("isLatest") == "Y") & (F.coalesce(F.col("JV"), F.lit("")) == "")
+    )
+    sales = policies.groupBy("OutletAlphaKey").agg(F.min("IssueDateUTC").alias("FirstSell"), F.max("IssueDateUTC").alias("LastSell"))
+    return missing.join(sales, on="OutletAlphaKey", how="left").select(
+        "OutletKey", "OutletAlphaKey", "CountryKey", "DomainID", "SuperGroupName", "GroupCode", "GroupName", "SubGroupCode",
+        "SubGroupName", "AlphaCode", "OutletName", "Channel",
+        F.date_format("OutletStartDate", "yyyy-MM-dd'T'HH:mm:ss").alias("CommencementDate"),
+        "TradingStatus", "FirstSell", "LastSell",
+    )
+
+
+def product_master_refresh(spark: SparkSession, first: DataFrame, extract: DataFrame, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Append products that the master lacks and return the master.
+
+    The master is kept below ``root`` as numbered versions; before the first
+    one it is ``first``.  A run with new products snapshots the master under its
+    date, then writes the next version.  Only complete versions count, so a
+    failed run can be repeated, and a run without new products writes nothing.
+    """
+    root = root.rstrip("/")
+    number = 0
+    while snapshot_exists(spark, f"{root}/master/{number + 1}"):
+        number += 1
+    master = spark.read.parquet(f"{root}/master/{number}") if number else first.withColumn("Updated", F.lit(None).cast("string"))
+    added = extract.join(master.select("ProductKey"), on="ProductKey", how="left_anti")
+    added = added.withColumn("Updated", F.date_format(date_literal(as_of), "yyyyMMdd"))
+    if added.isEmpty():
+        return master
+    dated_snapshot(spark, master, f"{root}/snapshots", as_of)
+    path = f"{root}/master/{number + 1}"
+    master.unionByName(added).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def master_changed(old: DataFrame, new: DataFrame) -> DataFrame:
     return snapshot_changed(old, new, "OutletKey").select("OldRows", "NewRows", "SharedKeys", "Additions", "Changed")
 
@@ -110,6 +148,14 @@ def run_unmapped_outlets(spark: SparkSession, folder: str) -> DataFrame:
     return unmapped_outlets(read_table(spark, folder, "outlet_versions"))
 
 
+def run_outlets_without_venture(spark: SparkSession, folder: str, group: str = "G001", dest: str | None = None) -> DataFrame:
+    """Write one group's list, in place of the previous one, and return it."""
+    rows = outlets_without_venture(read_table(spark, folder, "outlet_versions"), read_table(spark, folder, "policies"), group)
+    dest = dest or work_path(spark, f"outlets_without_venture/{group}")
+    rows.write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest)
+
+
 def run_unmapped_products(spark: SparkSession, folder: str) -> DataFrame:
     return unmapped_products(read_table(spark, folder, "quotes"))
 
@@ -142,3 +188,11 @@ SELECT CountryKey, CompanyKey,
        count(*) AS QuoteRows, max(CreateTime) AS LastQuoted, '20240916' AS Updated
 FROM quotes GROUP BY ALL
 """
+
+OUTLETS_WITHOUT_VENTURE_SQL = """
+SELECT OutletKey, o.OutletAlphaKey, CountryKey, DomainID, SuperGroupName, GroupCode, GroupName, SubGroupCode, SubGroupName,
+       AlphaCode, OutletName, Channel, strftime(OutletStartDate, '%Y-%m-%dT%H:%M:%S') AS CommencementDate, TradingStatus,
+       (SELECT min(IssueDateUTC) FROM policies p WHERE p.OutletAlphaKey = o.OutletAlphaKey) AS FirstSell,
+       (SELECT max(IssueDateUTC) FROM policies p WHERE p.OutletAlphaKey = o.OutletAlphaKey) AS LastSell
+FROM outlet_versions o WHERE GroupCode = 'G001' AND isLatest = 'Y' AND (JV IS NULL OR JV = '')
+"""
