@@ -8,31 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_volume(
-    df: DataFrame,
-    ts_col: str,
-    group_cols: Sequence[str],
-    measure: str | None = None,
-    how: str = "count",
-    day_col: str = "Day",
-    out_col: str = "Volume",
-) -> DataFrame:
-    """Volume per calendar day of ``ts_col`` and group.
-
-    ``how='count'`` counts non-null values of ``measure`` (all rows when
-    ``measure`` is None); ``how='sum'`` sums it.  Days without rows get no
-    row.  The aggregation is partial on the map side, so a hot group is
-    combined before the shuffle.
-    """
-    if how == "count":
-        agg = F.count(F.col(measure) if measure else F.lit(1))
-    elif how == "sum":
-        agg = F.sum(F.col(measure))
-    else:
-        raise ValueError(f"unknown volume measure {how!r}")
-    return df.groupBy(F.to_date(F.col(ts_col)).alias(day_col), *group_cols).agg(agg.alias(out_col))
-
-
 def iqr_trim(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """Keep values within [q1 - 1.5 IQR, q3 + 1.5 IQR] of their group.
 

@@ -55,11 +55,6 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], pick
     return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def asc_nulls_last(col: str) -> list[Column]:
-    """Order columns sorting ``col`` ascending with NULLs after all values."""
-    return [F.col(col).isNull(), F.col(col)]
-
-
 def join_latest(
     left: DataFrame,
     right: DataFrame,
@@ -70,17 +65,3 @@ def join_latest(
     """Left join to the single right row per key with the greatest ``order`` (``OUTER APPLY TOP 1``)."""
     latest = first_rows(right.select(key, *right_cols), [key], order, pick="max")
     return left.join(latest, on=key, how="left")
-
-
-def semi_join_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows whose key is in ``keys`` (``IN`` subquery); repeats in ``keys`` do not multiply."""
-    return df.join(keys.select(on), on=on, how="left_semi")
-
-
-def anti_join_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows whose key is not in ``keys``.
-
-    Written as an anti join so a NULL in ``keys`` does not empty the result
-    the way ``NOT IN`` would.
-    """
-    return df.join(keys.select(on), on=on, how="left_anti")

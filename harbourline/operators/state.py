@@ -15,14 +15,6 @@ from pyspark.sql import functions as F
 from harbourline.operators.joins import first_rows
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Bag union by column name."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def replace_by_key(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """Drop target rows whose key occurs in the batch, then add the batch.
 
@@ -59,22 +51,18 @@ def merge_upsert(
     batch must be unique on the key.  The result is the whole next state,
     and merging the same batch again leaves it unchanged.
     """
-    def keyed(df: DataFrame) -> DataFrame:
-        exprs = [F.col(c) for c in key_exact] + [F.lower(F.col(c)) for c in key_folded]
-        return df.select("*", *[e.alias(f"_k{i}") for i, e in enumerate(exprs)])
-
-    keys = [f"_k{i}" for i in range(len(key_exact) + len(key_folded))]
-    t = keyed(target)
-    b = keyed(batch)
-    new_vals = b.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update_cols], F.lit(True).alias("_hit"))
-    updated = t.join(new_vals, on=keys, how="left").select(
-        *[
-            (F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)) if c in update_cols else F.col(c)).alias(c)
-            for c in target.columns
-        ]
-    )
-    fresh = b.join(t.select(*keys).distinct(), on=keys, how="left_anti").select(*target.columns)
-    return updated.unionByName(fresh)
+    new = batch.select(*[F.col(c).alias(f"_new_{c}") for c in target.columns], F.lit(True).alias("_hit"))
+    old = target.withColumn("_old", F.lit(True))
+    same = F.lit(True)
+    for c in key_exact:
+        same = same & (F.col(c) == F.col(f"_new_{c}"))
+    for c in key_folded:
+        same = same & (F.lower(c) == F.lower(f"_new_{c}"))
+    joined = old.join(new, on=same, how="full")
+    hit, there = F.col("_hit").isNotNull(), F.col("_old").isNotNull()
+    updated = {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in update_cols}
+    kept = {c: F.when(there, F.col(c)).otherwise(F.col(f"_new_{c}")) for c in target.columns if c not in update_cols}
+    return joined.select(*[(updated | kept)[c].alias(c) for c in target.columns])
 
 
 def snapshot_changed(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def series_index(df: DataFrame, keys: Sequence[str], day: str = "Day", out: str = "RowNum") -> DataFrame:
-    """Number the observed days of each series from 1."""
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(day)))
-
-
 def monthly_rank(df: DataFrame, keys: Sequence[str], day: str = "Day", value: str = "Quotes") -> DataFrame:
     """Dense rank of ``value`` (descending) and day count per series and calendar month."""
     month = F.date_format(F.col(day), "yyyy-MM")

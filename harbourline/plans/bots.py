@@ -12,15 +12,13 @@ Scale notes: the five dimensions are stacked into one aggregation instead
 of five scans; distinct counting first reduces to one row per quote and
 series day, so a scripted burst in a hot outlet does not meet in one task.
 Windows run over daily series (one row per observed day), never over raw
-quotes.  The factors come from a single join of the stacked recent
-features to the averages; adaptive execution splits the partition of a
-burst day if it is skewed.
+quotes.  The averages of the scored days are written once; the recent
+quotes join them once per dimension, which Spark does by broadcast while
+they are small.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,14 +111,10 @@ def quote_bot_features(
     return rows.groupBy(*FEATURE_COLUMNS[:-1]).agg(F.max("PriorBot").alias("PriorBot"))
 
 
-def _stacked(features: DataFrame, extra: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(d).alias("Dimension"), F.col(d).cast("string").alias("Value")) for d in DIMENSIONS])
-    return features.select(*extra, F.inline(pairs))
-
-
 def dimension_daily_counts(features: DataFrame) -> DataFrame:
     """Distinct quotes and distinct prior-bot quotes per dimension series and day."""
-    stacked = _stacked(features, ["QuoteKey", "Unit", "GroupName", "Day", "PriorBot"])
+    pairs = F.array(*[F.struct(F.lit(d).alias("Dimension"), F.col(d).cast("string").alias("Value")) for d in DIMENSIONS])
+    stacked = features.select("QuoteKey", "Unit", "GroupName", "Day", "PriorBot", F.inline(pairs))
     per_quote = stacked.groupBy(*SERIES_KEYS, "Day", "QuoteKey").agg(F.max("PriorBot").alias("_bot"))
     return per_quote.groupBy(*SERIES_KEYS, "Day").agg(
         F.count(F.lit(1)).alias("Quotes"),
@@ -138,6 +132,11 @@ def _duration_scaled(duration: Column) -> Column:
     return ((duration >= 28) & (duration % 7 == 0)) | ((duration > 30) & (duration % 30 == 0))
 
 
+def _scored_days(df: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows from 15 days before the run window to its end."""
+    return df.filter((F.col("Day") >= F.date_sub(date_literal(start), 15)) & (F.col("Day") < date_literal(end)))
+
+
 def deviation_factors(features: DataFrame, averages: DataFrame, start: str, end: str) -> DataFrame:
     """Five deviation factors and the session size per recent feature row.
 
@@ -145,19 +144,21 @@ def deviation_factors(features: DataFrame, averages: DataFrame, start: str, end:
     (weeks from 28 days, months above 30) compare with MA / 8.  A NULL in
     any series key matches no average and gives a NULL factor.
     """
-    lo = F.date_sub(date_literal(start), 15)
-    hi = date_literal(end)
-    recent = features.filter((F.col("Day") >= lo) & (F.col("Day") < hi))
-    stacked = _stacked(recent, FEATURE_COLUMNS)
-    avgs = averages.select(*SERIES_KEYS, "Day", F.col("Quotes").alias("_q"), F.col("MA").alias("_ma"))
-    matched = stacked.join(avgs, on=[*SERIES_KEYS, "Day"], how="left")
-    ma = F.when((F.col("Dimension") == "Duration") & _duration_scaled(F.col("Duration")), F.col("_ma") / 8).otherwise(
-        F.col("_ma")
-    )
-    factor = F.when(ma == 0, F.lit(0.0)).otherwise((F.col("_q") - ma) / ma)
-    per_row = matched.withColumn("_f", factor).groupBy(*FEATURE_COLUMNS).agg(
-        *[F.max(F.when(F.col("Dimension") == d, F.col("_f"))).alias(FACTOR_COLUMNS[d]) for d in DIMENSIONS]
-    )
+    recent = _scored_days(features, start, end)
+    per_row = recent
+    for dimension in DIMENSIONS:
+        series = averages.filter(F.col("Dimension") == dimension).select(
+            *[F.col(c).alias(f"_{c}") for c in ("Unit", "GroupName", "Value", "Day", "Quotes", "MA")]
+        )
+        same = (
+            (F.col("Unit") == F.col("_Unit")) & (F.col("GroupName") == F.col("_GroupName"))
+            & (F.col(dimension).cast("string") == F.col("_Value")) & (F.col("Day") == F.col("_Day"))
+        )
+        ma = F.col("_MA")
+        if dimension == "Duration":
+            ma = F.when(_duration_scaled(F.col("Duration")), ma / 8).otherwise(ma)
+        factor = F.when(ma == 0, F.lit(0.0)).otherwise((F.col("_Quotes") - ma) / ma)
+        per_row = per_row.join(series, on=same, how="left").select(*per_row.columns, factor.alias(FACTOR_COLUMNS[dimension]))
     sessions = (
         features.filter(F.col("SessionID").isNotNull())
         .groupBy("SessionID")
@@ -272,8 +273,8 @@ def _inputs(spark: SparkSession, folder: str):
     )
 
 
-def _chain(spark, folder, start, end, prior_scores=None, features_path=None):
-    """Features (written once, since three branches read them), averages and factors."""
+def _chain(spark, folder, start, end, prior_scores=None, features_path=None, averages_path=None):
+    """Features and the scored days' averages (both written once, since several branches read them), and factors."""
     quotes, outlets, travellers = _inputs(spark, folder)
     rows = quote_bot_features(quotes, outlets, travellers, start, end, prior_scores)
     if features_path is None:
@@ -282,6 +283,11 @@ def _chain(spark, folder, start, end, prior_scores=None, features_path=None):
         rows.write.parquet(features_path)
         features = spark.read.parquet(features_path)
     averages = dimension_moving_averages(dimension_daily_counts(features))
+    if averages_path is None:
+        averages = written(spark, _scored_days(averages, start, end), "bot_averages")
+    else:
+        _scored_days(averages, start, end).write.parquet(averages_path)
+        averages = spark.read.parquet(averages_path)
     factors = deviation_factors(features, averages, start, end)
     return features, averages, factors
 
@@ -331,7 +337,8 @@ def bot_detection(
     prior_scores = spark.read.parquet(prior_scores_path) if prior_scores_path else None
     prior_registry = spark.read.parquet(prior_registry_path) if prior_registry_path else None
     features_path = work_path(spark, "bot_features", fresh=True)
-    _, _, factors = _chain(spark, folder, start, end, prior_scores, features_path)
+    averages_path = work_path(spark, "bot_averages", fresh=True)
+    _, _, factors = _chain(spark, folder, start, end, prior_scores, features_path, averages_path)
     batch = score_batch(factors, as_of)
     batch_path = None
     if prior_scores is not None:
@@ -345,6 +352,7 @@ def bot_detection(
     registry_path = registry_path or work_path(spark, "bot_registry", fresh=True)
     accumulate_flagged(prior_registry, scores, as_of).write.parquet(registry_path)
     discard(spark, features_path)
+    discard(spark, averages_path)
     if batch_path:
         discard(spark, batch_path)
     return scores, spark.read.parquet(registry_path)
@@ -387,8 +395,11 @@ def run_bot_registry_accumulate(spark: SparkSession, folder: str, as_of: str = R
     return spark.read.parquet(path)
 
 
-def run_flagged_quotes_in_window(spark: SparkSession, folder: str, start: str = RUN_START, end: str = RUN_END) -> DataFrame:
-    registry = run_bot_registry_accumulate(spark, folder)
+def run_flagged_quotes_in_window(
+    spark: SparkSession, folder: str, start: str = RUN_START, end: str = RUN_END, registry_path: str | None = None
+) -> DataFrame:
+    """Flagged quotes by the registry at ``registry_path``; without one, the default detection runs first."""
+    registry = spark.read.parquet(registry_path) if registry_path else run_bot_registry_accumulate(spark, folder)
     out = flagged_quotes_in_window(read_table(spark, folder, "quotes"), registry, start, end)
     return out.select("QuoteKey", "QuoteCountryKey", "OutletAlphaKey", "CreateDate")
 
@@ -432,15 +443,6 @@ counts AS (
 """
 
 
-def _factor_sql(alias: str, scaled: bool = False) -> str:
-    m = f"{alias}.MA"
-    if scaled:
-        m = (
-            f"(CASE WHEN (r.Duration >= 28 AND r.Duration % 7 = 0) OR (r.Duration > 30 AND r.Duration % 30 = 0) "
-            f"THEN {alias}.MA / 8 ELSE {alias}.MA END)"
-        )
-    return f"CASE WHEN {m} = 0 THEN 0.0 ELSE ({alias}.Quotes - {m}) / {m} END"
-
 QUOTE_BOT_FEATURES_SQL = "WITH " + _FEATURES_SQL + "SELECT * FROM features"
 DIMENSION_DAILY_COUNTS_SQL = "WITH " + _FEATURES_SQL + "," + _COUNTS_SQL + "SELECT * FROM counts"
 

@@ -13,10 +13,6 @@ from harbourline.tables import read_table
 EXCLUDED_TEAM = "Medical Assist"
 MIN_DURATION = 1000
 RUN_AS_OF = "2024-09-16 08:00"
-SEGMENT_COLUMNS = [
-    "MetaDataID", "SegmentIndex", "Transcript", "confidence_level", "CustomerTranscript", "EmployeeTranscript",
-    "InsertDateTime",
-]
 
 
 def call_transcript_queue(

@@ -14,7 +14,7 @@ partner's daily rows, a few dozen per partner regardless of data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbourline.functions.dates import minus_days, minus_months, ts_literal
@@ -41,26 +41,22 @@ def daily_outlet_volume(policies: DataFrame, outlets: DataFrame) -> DataFrame:
     )
 
 
-def _policy_series(policies: DataFrame, outlets: DataFrame, lo=None, hi=None) -> DataFrame:
-    p = policies.select("PolicyNumber", "OutletAlphaKey", "IssueDateUTC")
+def _partner_series(facts: DataFrame, outlets: DataFrame, time: str, counted: Column, lo=None, hi=None) -> DataFrame:
+    """Daily volume per partner; the facts are counted per outlet and day before the outlets are joined."""
     if lo is not None:
-        p = p.filter(F.col("IssueDateUTC") >= lo)
+        facts = facts.filter(F.col(time) >= lo)
     if hi is not None:
-        p = p.filter(F.col("IssueDateUTC") <= hi)
-    joined = partner_facts(p, outlets)
-    return joined.groupBy(F.to_date("IssueDateUTC").alias("Day"), "Partner").agg(
-        F.count("PolicyNumber").alias("Volume")
-    )
+        facts = facts.filter(F.col(time) <= hi)
+    per_outlet = facts.groupBy(F.to_date(time).alias("Day"), "OutletAlphaKey").agg(F.count(counted).alias("Volume"))
+    return partner_facts(per_outlet, outlets).groupBy("Day", "Partner").agg(F.sum("Volume").alias("Volume"))
+
+
+def _policy_series(policies: DataFrame, outlets: DataFrame, lo=None, hi=None) -> DataFrame:
+    return _partner_series(policies, outlets, "IssueDateUTC", F.col("PolicyNumber"), lo, hi)
 
 
 def _quote_series(quotes: DataFrame, outlets: DataFrame, lo=None, hi=None) -> DataFrame:
-    q = quotes.select("OutletAlphaKey", "CreateTime")
-    if lo is not None:
-        q = q.filter(F.col("CreateTime") >= lo)
-    if hi is not None:
-        q = q.filter(F.col("CreateTime") <= hi)
-    joined = partner_facts(q, outlets)
-    return joined.groupBy(F.to_date("CreateTime").alias("Day"), "Partner").agg(F.count(F.lit(1)).alias("Volume"))
+    return _partner_series(quotes, outlets, "CreateTime", F.lit(1), lo, hi)
 
 
 def partner_control_limits(policies: DataFrame, outlets: DataFrame, k: float = 3.0) -> DataFrame:

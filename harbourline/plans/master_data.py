@@ -14,10 +14,6 @@ from harbourline.sources.snapshots import dated_snapshot, snapshot_exists, snaps
 from harbourline.tables import read_table
 
 RUN_DATE = "2024-09-16"
-UNMAPPED_COLUMNS = [
-    "OutletKey", "OutletAlphaKey", "CountryKey", "DomainID", "GroupCode", "GroupName", "JV", "Channel",
-    "LatestSuperGroup", "ChannelCode", "ExtractDate",
-]
 
 
 def unmapped_outlets(outlets: DataFrame, as_of: str = RUN_DATE) -> DataFrame:

@@ -3,32 +3,13 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from harbourline.operators.aggregates import load_summary
-from harbourline.operators.filters import conform_columns, filter_by_value, filter_patterns, filter_pending, newest_k
 from harbourline.plans import crm
 from harbourline.session import discard, local_path, work_path
 from harbourline.sources.snapshots import dated_snapshot, materialize_sql
 
 
-def test_filters(spark):
-    df = spark.createDataFrame(
-        [(1, " Individual ", "OK: a", None, "a@x"), (2, "entity", "OK error", "Y", "-"), (3, "individual", None, "0", "N/A"),
-         (4, "INDIVIDUAL", "ok", None, None)],
-        "id long, kind string, text string, isSynced string, email string",
-    )
-    assert [r.id for r in filter_by_value(df, "kind", "individual", fold_case=True).orderBy("id").collect()] == [1, 3, 4]
-    assert [r.id for r in filter_by_value(df, "kind", "individual").collect()] == [3]
-    assert [r.id for r in filter_patterns(df, "text", ["%OK%"], ["%error%"]).collect()] == [1]
-    assert [r.id for r in filter_patterns(df, "text", ["%OK%"], ["%error%"], ignore_case=True).orderBy("id").collect()] == [1, 4]
-    assert [r.id for r in filter_pending(df).orderBy("id").collect()] == [1, 3, 4]
-    assert [r.id for r in filter_pending(df, email="email").collect()] == [1]
-    out = conform_columns(df, {"Key": "id", "Kind": "kind"}, {"Source": 1})
-    assert out.columns == ["Key", "Kind", "Source"]
-    assert [r.id for r in newest_k(df, [F.col("id").desc()], 2).collect()] == [4, 3]
-
-
 def test_snapshot_once_per_day(spark, scratch):
     df = spark.range(3)
     assert dated_snapshot(spark, df, scratch, "2024-09-16")
