@@ -53,10 +53,18 @@ def claim_tagging_queue(
     fresh_days: int = 0,
     k: int = QUEUE_LIMIT,
 ) -> DataFrame:
-    """Newest ``k`` claims with no valid result of ``kind``, text cut to 3,000 characters."""
+    """Newest ``k`` claims with no valid result of ``kind``, text cut to 3,000 characters.
+
+    The newest are picked by key alone, so each task sends ``k`` short rows and
+    not their texts to the final sort.
+    """
     todo = open_claims(claims, results, kind, as_of, fresh_days)
-    short = todo.withColumn("Text", F.substring("Text", 1, TEXT_LIMIT))
-    return short.orderBy(F.col("CreateDate").desc(), F.col("ClaimKey").asc()).limit(k)
+    newest_first = [F.col("CreateDate").desc(), F.col("ClaimKey").asc()]
+    newest = todo.select("CreateDate", "ClaimKey").orderBy(*newest_first).limit(k)
+    newest = newest.select(F.col("CreateDate").alias("_date"), F.col("ClaimKey").alias("_key"))
+    same = F.col("ClaimKey").eqNullSafe(F.col("_key")) & F.col("CreateDate").eqNullSafe(F.col("_date"))
+    short = todo.join(newest, on=same, how="left_semi").withColumn("Text", F.substring("Text", 1, TEXT_LIMIT))
+    return short.orderBy(*newest_first).limit(k)
 
 
 def classify_claims(
