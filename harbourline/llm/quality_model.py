@@ -24,13 +24,33 @@ from harbourline.tables import read_table
 BUCKETS, DIMENSIONS = 1 << 16, 8
 SIZES = (3, 4)
 LABELLED_DOCUMENTS = 2_500
+#: Bytes whose n-grams are hashed together.
+PIECE = 1 << 18
+#: What crc32 adds for each value of a byte.
+CRC_TABLE = np.array([crc32(bytes([b ^ 0xFF])) ^ 0xFF000000 for b in range(256)], np.uint32)
 
 
-def word_features(word: bytes) -> list[int]:
-    """Buckets of a word and of its character n-grams, its ends marked."""
-    marked = b"<" + word[:256] + b">"
-    grams = [crc32(marked[i : i + n]) % BUCKETS for n in SIZES for i in range(len(marked) - n + 1)]
-    return [crc32(word) % BUCKETS, *grams]
+def word_features(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of all words and of all their character n-grams, their ends marked: (numbers of the words, buckets).
+
+    The n-grams come a piece of the joined words at a time, so that memory
+    does not follow the length of a word: a text without white space is one.
+    """
+    yield np.arange(len(words)), np.fromiter(map(crc32, words), np.int64, len(words)) % BUCKETS
+    marked = np.frombuffer(b"".join(b"<%b>" % word for word in words), np.uint8)
+    ends = np.cumsum([len(word) + 2 for word in words])
+    for start in range(0, len(marked), PIECE):
+        piece = marked[start : start + PIECE + max(SIZES) - 1]
+        places = np.arange(start, min(start + PIECE, len(marked)))
+        owners = np.searchsorted(ends, places, "right")
+        left = ends[owners] - places
+        state = np.full(len(places), 0xFFFFFFFF, np.uint32)
+        for n in range(1, max(SIZES) + 1):
+            state = state[: max(len(piece) - n + 1, 0)]
+            state = CRC_TABLE[(state ^ piece[n - 1 : n - 1 + len(state)]) & 0xFF] ^ (state >> 8)
+            if n in SIZES:
+                inside = left[: len(state)] >= n
+                yield owners[: len(state)][inside], (~state[inside] % BUCKETS).astype(np.int64)
 
 
 def pair_features(hashes: np.ndarray) -> np.ndarray:
@@ -48,10 +68,10 @@ def document_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     words = text.split()
     vocabulary = Vocabulary()
     counts = np.bincount(vocabulary.numbers(words), minlength=0)
-    features = [word_features(word) for word in vocabulary]
     total = np.zeros(BUCKETS)
-    if features:
-        np.add.at(total, np.concatenate([np.array(f) for f in features]), np.repeat(counts, [len(f) for f in features]))
+    if words:
+        for owners, buckets in word_features(list(vocabulary)):
+            total += np.bincount(buckets, counts[owners], BUCKETS)
         np.add.at(total, pair_features(np.array([lowered_hash(word) for word in words], np.uint64)), 1)
     used = np.flatnonzero(total)
     return used.astype(np.int32), (total[used] / max(total.sum(), 1)).astype(np.float32)
@@ -128,10 +148,13 @@ def score(documents: DataFrame, classifier: SubwordClassifier) -> DataFrame:
         for batch in small_batches(batches):
             numbers = [vocabulary.numbers((text or b"").split()) for text in utf8(batch.column("text"))]
             if fresh := vocabulary.take_fresh():
-                features = [word_features(word) for word in fresh]
-                lengths = np.fromiter(map(len, features), np.int64, len(features))
-                flat = np.fromiter((f for own in features for f in own), np.int64, lengths.sum())
-                sums = np.concatenate((sums, np.stack((np.add.reduceat(slopes[flat], np.cumsum(lengths) - lengths), lengths), 1)))
+                own = np.zeros((len(fresh), 2))
+                for owners, buckets in word_features(fresh):
+                    if len(owners):  # in order, so a piece only touches its own words
+                        low, high = owners[0], owners[-1] + 1
+                        own[low:high, 0] += np.bincount(owners - low, slopes[buckets], high - low)
+                        own[low:high, 1] += np.bincount(owners - low, minlength=high - low)
+                sums = np.concatenate((sums, own))
                 hashes = np.concatenate((hashes, np.fromiter(map(lowered_hash, fresh), np.uint64, len(fresh))))
             margins = []
             for words in numbers:
