@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbourline.llm.components import connected_components
@@ -139,16 +139,22 @@ def spare(size):
     return np.maximum(1, size // SPARE_PART)
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, as ids can be null or repeated."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def describe(documents: DataFrame) -> DataFrame:
-    """doc_id, key of the n-gram set, and its size, for every document; without n-grams the key is the id's own."""
+    """doc_id, row key, key of the n-gram set, and its size, for every document; without n-grams the set's key is the id's own."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(set_key(grams), len(grams)) for grams in gram_sets(utf8(batch.column("text")))]
             keys, sizes = zip(*found, strict=True) if found else ([], [])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())], names=["doc_id", "key", "size"])
+            columns = [batch.column("doc_id"), batch.column("row"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "key", "size"])
 
-    described = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, "doc_id long, key long, size long")
+    described = documents.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text").mapInArrow(work, "doc_id long, row long, key long, size long")
     return described.withColumn("key", F.when(F.col("size") > 0, F.col("key")).otherwise(F.xxhash64("doc_id")))
 
 
@@ -227,17 +233,17 @@ def shared_counts(documents: DataFrame, buckets: int) -> DataFrame:
 def candidate_sets(documents: DataFrame, described: DataFrame) -> DataFrame:
     """The n-gram sets that can link at all, once each: key, size, grams."""
     total = described.count()
-    sets = described.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+    sets = described.where("size > 0").groupBy("key").agg(F.min("row").alias("row"), F.min("size").alias("size"))
     smallest_partner = F.ceil(F.col("size") * PERCENT / 100)
     enough = F.col("shared") >= F.greatest(F.lit(1), F.floor(smallest_partner / SPARE_PART))
     counts = shared_counts(documents, 1 + total // DOCUMENTS_PER_BUCKET)
-    chosen = written(documents.sparkSession, sets.join(counts, "key").where(enough).select("doc_id", "key"), "candidates")
+    chosen = written(documents.sparkSession, sets.join(counts, "key").where(enough).select("row", "key"), "candidates")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {}
             for key, grams in zip(batch.column("key").to_pylist(), gram_sets(utf8(batch.column("text"))), strict=True):
-                if len(grams) and set_key(grams) == key:  # repeated ids can have other texts
+                if len(grams) and set_key(grams) == key:  # another text can have the same row key
                     rows[key] = grams.view(np.int64)
             yield pa.RecordBatch.from_pydict(
                 {"key": list(rows), "size": [len(g) for g in rows.values()], "grams": list(rows.values())},
@@ -245,7 +251,7 @@ def candidate_sets(documents: DataFrame, described: DataFrame) -> DataFrame:
             )
 
     side = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
-    texts = documents.select("doc_id", "text").join(side, "doc_id").select("key", "text")
+    texts = documents.select(row_key().alias("row"), "text").join(side, "row").select("key", "text")
     return texts.mapInArrow(work, "key long, size long, grams array<long>").dropDuplicates(["key"])
 
 
@@ -323,17 +329,22 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     return compared.where("near and key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).union(links)
 
 
+def placed_rows(documents: DataFrame) -> DataFrame:
+    """Every row with the key of its class of near copies: doc_id, row, size, class."""
+    spark = documents.sparkSession
+    described = written(spark, describe(documents), "described")
+    roots = connected_components(similar_sets(written(spark, candidate_sets(documents, described), "sets")))
+    placed = described.join(roots, F.col("key") == F.col("node"), "left").select("doc_id", "row", "size", F.coalesce("root", "key").alias("class"))
+    return written(spark, placed, "classes")
+
+
 def document_classes(documents: DataFrame) -> DataFrame:
     """Every document's class of near copies: doc_id, n_shingles, component_id (its smallest doc_id).
 
     Null and empty texts link with nothing.  Rows that share an id keep a row
     each; rows without an id can join a class but not name one.
     """
-    spark = documents.sparkSession
-    described = written(spark, describe(documents), "described")
-    roots = connected_components(similar_sets(written(spark, candidate_sets(documents, described), "sets")))
-    placed = described.join(roots, F.col("key") == F.col("node"), "left").select("doc_id", "size", F.coalesce("root", "key").alias("class"))
-    placed = written(spark, placed, "classes")
+    placed = placed_rows(documents)
     names = placed.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return placed.join(names, "class").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
