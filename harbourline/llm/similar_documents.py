@@ -352,11 +352,15 @@ def document_classes(documents: DataFrame) -> DataFrame:
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without near copies: of each class the one with the smallest id stays, all columns kept.
 
-    Rows without an id stay.
+    Rows without an id take part, after all others; those without words too
+    stay.  Rows that share an id but not a class stay apart.
     """
-    first = document_classes(documents).where("doc_id = component_id").select("doc_id").distinct()
-    unnamed = documents.where("doc_id is null")
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(unnamed)
+    placed = placed_rows(documents).where("doc_id is not null or size > 0")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = placed.groupBy("class").agg(F.min(order).alias("first")).select(F.col("first.row").alias("row"))
+    kept = documents.join(first, row_key() == first["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    blank = documents.where(F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(r"[^\x09-\x0d\x20]"), F.lit(False)))
+    return kept.union(blank)
 
 
 def run_document_classes(spark: SparkSession, folder: str) -> DataFrame:
