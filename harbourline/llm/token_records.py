@@ -1,10 +1,10 @@
 """Token ids in length-delimited binary records, with an offset index beside them.
 
-Each record frames one document's ids, as little-endian unsigned 32-bit
-numbers: the payload's length (8 bytes), a checksum of the length (4), the
-payload, a checksum of the payload (4).  The checksums are CRC-32C, masked so
-that data which itself holds checksums stays well mixed; record readers of
-common training frameworks read these files as they are.
+Each record frames one document's ids, as little-endian unsigned numbers of 16
+bits (32 if the vocabulary needs it): the payload's length (8 bytes), a checksum
+of the length (4), the payload, a checksum of the payload (4).  The checksums
+are CRC-32C, masked so that data which itself holds checksums stays well mixed;
+record readers of common training frameworks read these files as they are.
 
 The files hold the documents in ascending order of their ids.  The index is a
 Parquet table with a row per record, so a training job can shuffle that small
@@ -14,7 +14,9 @@ a task that ran twice leaves a second file, which nothing refers to.
 
 from __future__ import annotations
 
+import os
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,19 +38,19 @@ END = 1
 HEAD, FRAME = 12, 16
 #: Bytes of neighbouring records that are read together.
 SPAN = 8 << 20
-#: Payload words whose checksums are first computed side by side.
+#: Two-byte units of a payload whose checksums are first merged pairwise.
 LANES = 64
 
-INDEX = "part int, file string, doc_id long, offset long, start long, n_tokens long"
+INDEX = "part int, file string, doc_id long, offset long, size long, start long, n_tokens long"
 
 
 def _advance_tables() -> np.ndarray:
-    """How a CRC-32C register changes over 4, 8, 16 ... zero bytes, by each of its bytes: (steps, 4, 256)."""
+    """How a CRC-32C register changes over 2, 4, 8 ... zero bytes, by each of its bytes: (steps, 4, 256)."""
     one = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         one = np.where(one & 1, one >> 1 ^ np.uint32(0x82F63B78), one >> 1)
     table = np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], np.uint32)
-    for _ in range(4):
+    for _ in range(2):
         table = one[table & 255] ^ table >> 8
     tables = [table]
     for _ in range(LANES.bit_length() - 1):
@@ -63,29 +65,29 @@ def advance(table: np.ndarray, register: np.ndarray) -> np.ndarray:
 ADVANCE = _advance_tables()
 
 
-def masked_checksums(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Masked CRC-32C of consecutive payloads, given as 32-bit ``words`` and each payload's number of them.
+def masked_checksums(units: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Masked CRC-32C of consecutive payloads, given as 16-bit ``units`` and each payload's number of them.
 
     A checksum is linear in the data and ignores leading zeros.  So the
-    payloads are padded in front to whole rows of LANES words, the words of all
+    payloads are padded in front to whole rows of LANES units, the units of all
     rows are merged pairwise, and only the rows of a payload follow one another.
     """
     rows = -(-counts // LANES)
     begins, ends = np.cumsum(counts) - counts, np.cumsum(rows) * LANES
     padded = np.zeros(rows.sum() * LANES, np.uint32)
-    padded[np.arange(len(words)) + np.repeat(ends - counts - begins, counts)] = words
+    padded[np.arange(len(units)) + np.repeat(ends - counts - begins, counts)] = units
     filled = counts > 0
     padded[(ends - counts)[filled]] ^= np.uint32(0xFFFFFFFF)
     merged = padded.reshape(-1, LANES)
     for table in ADVANCE[:-1]:
         merged = advance(table, merged[:, ::2]) ^ merged[:, 1::2]
-    # A word still has to pass through the register itself, which takes 4 more bytes.
     merged = merged[:, 0]
     first = np.cumsum(rows) - rows
     register = np.zeros(len(counts), np.uint32)
     for step in range(rows.max(initial=0)):
         live = np.flatnonzero(rows > step)
         register[live] = advance(ADVANCE[-1], register[live]) ^ merged[first[live] + step]
+    # The last unit still has to pass through the register.
     plain = np.where(filled, ~advance(ADVANCE[0], register), np.uint32(0))
     return (plain >> 15 | plain << 17) + np.uint32(0xA282EAD8)
 
@@ -94,8 +96,8 @@ def framed(payloads: list[bytes]) -> tuple[bytes, np.ndarray]:
     """The payloads as records, one after another, and the length of each record."""
     lengths = np.fromiter(map(len, payloads), np.int64, len(payloads))
     heads = lengths.astype("<u8")
-    head_sums = masked_checksums(heads.view("<u4"), np.full(len(payloads), 2))
-    sums = masked_checksums(np.frombuffer(b"".join(payloads), "<u4"), lengths // 4)
+    head_sums = masked_checksums(heads.view("<u2"), np.full(len(payloads), 4))
+    sums = masked_checksums(np.frombuffer(b"".join(payloads), "<u2"), lengths // 2)
     parts = zip(heads.tolist(), head_sums.tolist(), payloads, sums.tolist(), strict=True)
     return b"".join(h.to_bytes(8, "little") + c.to_bytes(4, "little") + p + s.to_bytes(4, "little") for h, c, p, s in parts), lengths + FRAME
 
@@ -117,20 +119,24 @@ class WordIds(dict):
     ``remembered`` bounds the words kept.
     """
 
-    def __init__(self, content: bytes, remembered: int = 200_000) -> None:
+    def __init__(self, content: bytes, remembered: int = 300_000) -> None:
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has a core of its own
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.encode_special_tokens = True
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.end = array(self.code, [END]).tobytes()
         self.remembered = remembered
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def text(self, text: bytes) -> bytes:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text and the end id."""
         if len(self) > self.remembered:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        split = [text.split() for text in texts]
+        fresh = list(set().union(*split).difference(self))
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in fresh], add_special_tokens=False)
+        self.update((word, array(self.code, ids.ids).tobytes()) for word, ids in zip(fresh, found, strict=True))
+        return [b"".join(map(self.__getitem__, words)) + self.end for words in split]
 
 
 def store(path: str) -> tuple[pa.fs.FileSystem, str]:
@@ -150,27 +156,29 @@ def write_records(documents: DataFrame, tokenizer: Broadcast, folder: str) -> Da
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, end = WordIds(tokenizer.value), END.to_bytes(4, "little")
+        ids = WordIds(tokenizer.value)
+        width = len(ids.end)
         part, offset, start = TaskContext.get().partitionId(), 0, 0
         files, inside = store(folder)
         files.create_dir(f"{inside}/records", recursive=True)
         name = f"records/part-{part:05d}-{uuid.uuid4().hex}.tfrecord"
         with files.open_output_stream(f"{inside}/{name}") as file:
             for batch in small_batches(batches):
-                payloads = [ids.text(text or b"") + end for text in utf8(batch.column("text"))]
+                payloads = ids.encode([text or b"" for text in utf8(batch.column("text"))])
                 data, lengths = framed(payloads)
                 file.write(data)
-                tokens = (lengths - FRAME) // 4
+                tokens = (lengths - FRAME) // width
                 columns = [
                     pa.array([part] * len(payloads), pa.int32()),
                     pa.array([name] * len(payloads), pa.string()),
                     batch.column("doc_id"),
                     pa.array(offset + np.cumsum(lengths) - lengths),
+                    pa.array(lengths),
                     pa.array(start + np.cumsum(tokens) - tokens),
                     pa.array(tokens),
                 ]
                 offset, start = offset + len(data), start + int(tokens.sum())
-                yield pa.RecordBatch.from_arrays(columns, names=["part", "file", "doc_id", "offset", "start", "n_tokens"])
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "file", "doc_id", "offset", "size", "start", "n_tokens"])
 
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -188,32 +196,31 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Read the records that ``index`` lists, checksums verified: doc_id, start, ids (binary).
+    """Read the records that ``index`` lists, checksums verified: doc_id, start, n_tokens, ids.
 
-    Any part of an index will do, in any order; records that lie side by side
+    ``ids`` is binary, of unsigned 32-bit numbers.  Any part of an index will do, in any order; records that lie side by side
     are read together.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, inside = store(folder)
         for batch in batches:
-            rows = list(zip(*(batch.column(name).to_pylist() for name in ("file", "offset", "n_tokens", "doc_id", "start")), strict=True))
+            rows = list(zip(*(batch.column(name).to_pylist() for name in ("file", "offset", "size", "doc_id", "start", "n_tokens")), strict=True))
             at = 0
             while at < len(rows):
                 name, begin = rows[at][:2]
                 end, last, lengths = begin, at, []
                 while last < len(rows) and rows[last][:2] == (name, end) and end - begin < SPAN:
-                    lengths.append(4 * rows[last][2] + FRAME)
+                    lengths.append(rows[last][2])
                     end, last = end + lengths[-1], last + 1
                 with files.open_input_file(f"{inside}/{name}") as file:
                     payloads = unframed(file.read_at(end - begin, begin), lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[3] for r in rows[at:last]], pa.int64()), pa.array([r[4] for r in rows[at:last]], pa.int64()), pa.array(payloads, pa.binary())],
-                    names=["doc_id", "start", "ids"],
-                )
+                ids = [np.frombuffer(p, f"<u{len(p) // row[5]}").astype("<u4").tobytes() for p, row in zip(payloads, rows[at:last], strict=True)]
+                columns = [pa.array([row[i] for row in rows[at:last]], pa.int64()) for i in (3, 4, 5)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])
                 at = last
 
-    return index.select("file", "offset", "n_tokens", "doc_id", "start").mapInArrow(read, "doc_id long, start long, ids binary")
+    return index.select("file", "offset", "size", "doc_id", "start", "n_tokens").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def run_token_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,4 +230,4 @@ def run_token_records(spark: SparkSession, folder: str) -> DataFrame:
     # The index is small against its records, so Spark would read it in few tasks: as many as there are files share the reading.
     spread = index.repartitionByRange(max(index.select("file").distinct().count(), 1), "part", "offset").sortWithinPartitions("part", "offset")
     records = read_records(spread, target)
-    return records.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

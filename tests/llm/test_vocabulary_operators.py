@@ -52,8 +52,8 @@ def crc32c(data: bytes) -> int:
 def test_checksums_equal_a_bit_by_bit_crc32c():
     assert crc32c(b"123456789") == 0xE3069283  # the published check value
     rng = np.random.default_rng(4)
-    payloads = [rng.bytes(4 * n) for n in [0, 1, 2, 63, 64, 65, 300, 0, 1]]
-    sums = token_records.masked_checksums(np.frombuffer(b"".join(payloads), np.uint32), np.array([len(p) // 4 for p in payloads]))
+    payloads = [rng.bytes(2 * n) for n in [0, 1, 2, 3, 63, 64, 65, 300, 0, 1]]
+    sums = token_records.masked_checksums(np.frombuffer(b"".join(payloads), np.uint16), np.array([len(p) // 2 for p in payloads]))
     for payload, found in zip(payloads, sums.tolist(), strict=True):
         plain = crc32c(payload)
         assert found == (((plain >> 15) | (plain << 17)) + 0xA282EAD8) & 0xFFFFFFFF
