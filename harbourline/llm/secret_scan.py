@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import string
 from collections import Counter
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +24,15 @@ from harbourline.tables import read_table
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
-#: What the models score: long unbroken tokens.
-TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+#: What the models score: unbroken tokens as long as a secret's value, outside of the known forms.
+TOKEN = f"{ASSIGN}|{ACCESS}|{HEX}|([A-Za-z0-9+/_=-]{{8,}})"
 KINDS = ["assign", "access", "hex", "random"]
 LEAST_VALUE = 8
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 SAMPLE_DOCUMENTS, SAMPLE_RANDOM = 1_000, 5_000
+#: Matches whose places are worked out together.
+GROUP = 64
 #: Log-likelihood ratio from which a token counts as random, in total and per character.
 LEAST_RATIO, LEAST_RATIO_PER_CHARACTER = 12.0, 0.4
 
@@ -55,6 +58,11 @@ def ordinary_samples(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Da
     return chosen.select(F.explode(words).alias("token"), F.lit(False).alias("is_random"))
 
 
+def folded(token: Column) -> Column:
+    """A token without small letters in small ones, so that a shouted word looks like any other."""
+    return F.when(token == F.upper(token), F.lower(token)).otherwise(token)
+
+
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs from rows of ``token`` and ``is_random``.
 
@@ -62,7 +70,7 @@ def train(samples: DataFrame) -> list[float]:
     a in random strings than in ordinary identifiers.  A pair's chance leans on
     how frequent b is at all, which decides where a was hardly seen.
     """
-    pairs = samples.where("length(token) > 1").select(
+    pairs = samples.where("length(token) > 1").withColumn("token", folded(F.col("token"))).select(
         "is_random", F.expr("explode(transform(sequence(1, length(token) - 1), i -> substring(token, i, 2)))").alias("pair")
     )
     seen, before, after, total = Counter(), Counter(), Counter(), Counter()
@@ -92,27 +100,44 @@ def log_ratio(token: Column, ratios: list[float]) -> Column:
     return F.aggregate(codes, start, step, lambda state: state["total"])
 
 
-def located(text: Column, pattern: str, value: int = 0) -> Column:
-    """All matches in order: structs of start, end (code points, end exclusive) and the text of group ``value``.
+def matches(text: Column, pattern: str, value: int = 0) -> Column:
+    """All matches in order: structs of the text before each (``gap``), the match (``whole``) and its group ``value``.
 
-    The text between the matches gives their places: each match starts where
-    the one before ended plus the length of the gap.
+    The last one holds the rest of the text; its match is null.
     """
-    found = F.arrays_zip(
+    return F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value)).alias("value"),
     )
+
+
+def located(name: str) -> Column:
+    """Places of the matches in column ``name``: structs of start, end (code points, end exclusive) and value.
+
+    Adding a span to an array copies the array, so spans are gathered in small
+    groups, which are then moved to their places: the work follows the number
+    of matches.
+    """
     nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def step(state: Column, match: Column) -> Column:
         start = state["at"] + F.length(match["gap"])
-        end = start + F.length(match["whole"])
+        end = start + F.coalesce(F.length(match["whole"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def move(state: Column, group: Column) -> Column:
+        at = state["at"]
+        moved = F.transform(group["spans"], lambda s: F.struct((at + s["start"]).alias("start"), (at + s["end"]).alias("end"), s["value"].alias("value")))
+        return F.struct((at + group["at"]).alias("at"), F.concat(state["groups"], F.array(moved)).alias("groups"))
+
+    groups = F.sequence(F.lit(0), F.floor(F.size(name) / GROUP).cast("int"))
     first = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    return F.aggregate(F.filter(found, lambda m: m["whole"].isNotNull()), first, step, lambda state: state["spans"])
+    near = F.transform(groups, lambda g: F.aggregate(F.slice(name, g * GROUP + 1, GROUP), first, step))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,value:string>>>").alias("groups"))
+    spans = F.flatten(F.aggregate(near, start, move, lambda state: state["groups"]))
+    return F.filter(spans, lambda s: s["value"].isNotNull())
 
 
 def spans_of(kind: str, matches: Column) -> Column:
@@ -120,37 +145,39 @@ def spans_of(kind: str, matches: Column) -> Column:
     return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end")))
 
 
+def is_random(token: Column, ratios: list[float]) -> Column:
+    """Whether the models favour a random string; a token that holds a known form is left to that."""
+    score = log_ratio(folded(token), ratios)
+    return ~token.rlike(f"{ACCESS}|{HEX}") & (score >= F.greatest(F.lit(LEAST_RATIO), LEAST_RATIO_PER_CHARACTER * F.length(token)))
+
+
+def is_value(token: Column) -> Column:
+    return F.length(token) >= LEAST_VALUE
+
+
 def find_secrets(documents: DataFrame, ratios: list[float], *keep: str) -> DataFrame:
     """Every secret of every whole text: ``keep`` columns, text, ``known`` and ``spans``.
 
     Both are arrays of (start, rank, end), sorted, with ``rank`` the place of
-    the kind in KINDS; ``spans`` also has the tokens that the models judge
-    random and no known span touches.  A null text counts as empty.
+    the kind in KINDS; ``spans`` also has the tokens outside of the known forms
+    that the models judge random.  A null text counts as empty.
     """
     text = F.col("text")
-    nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    nothing = F.array().cast("array<struct<gap:string,whole:string,value:string>>")
     frame = documents.select(*keep, F.coalesce(text, F.lit("")).alias("text"))
     frame = frame.withColumns({
-        "_assign": F.when(text.contains("=") | text.contains(":"), located(text, ASSIGN, 2)).otherwise(nothing),
-        "_access": F.when(text.contains("AKIA"), located(text, ACCESS)).otherwise(nothing),
-        "_hex": F.when(text.rlike(HEX), located(text, HEX)).otherwise(nothing),
-        "_tokens": F.when(text.rlike(TOKEN), located(text, TOKEN)).otherwise(nothing),
+        "_assign": F.when(text.contains("=") | text.contains(":"), matches(text, ASSIGN, 2)).otherwise(nothing),
+        "_access": F.when(text.contains("AKIA"), matches(text, ACCESS)).otherwise(nothing),
+        "_hex": F.when(text.rlike(HEX), matches(text, HEX)).otherwise(nothing),
+        "_random": matches(text, TOKEN, 3),
     })
     frame = frame.withColumn("known", F.sort_array(F.concat(
-        spans_of("assign", F.filter("_assign", lambda m: F.length(m["value"]) >= LEAST_VALUE)),
-        spans_of("access", F.col("_access")),
-        spans_of("hex", F.col("_hex")),
+        spans_of("assign", F.filter(located("_assign"), lambda m: is_value(m["value"]))),
+        spans_of("access", located("_access")),
+        spans_of("hex", located("_hex")),
     )))
-
-    def is_random(match: Column) -> Column:
-        score = log_ratio(match["value"], ratios)
-        return score >= F.greatest(F.lit(LEAST_RATIO), LEAST_RATIO_PER_CHARACTER * F.length(match["value"]))
-
-    def is_new(match: Column) -> Column:
-        return ~F.exists("known", lambda k: (k["start"] < match["end"]) & (k["end"] > match["start"]))
-
-    random = spans_of("random", F.filter("_tokens", lambda m: is_new(m) & is_random(m)))
-    return frame.withColumn("spans", F.sort_array(F.concat("known", random))).select(*keep, "text", "known", "spans")
+    random = F.filter(located("_random"), lambda m: (m["value"] != "") & is_random(m["value"], ratios))
+    return frame.withColumn("spans", F.sort_array(F.concat("known", spans_of("random", random)))).select(*keep, "text", "known", "spans")
 
 
 def listed(spans: Column) -> Column:
@@ -159,17 +186,23 @@ def listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])))
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span replaced; overlapping spans give one replacement."""
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+def redact_secrets(documents: DataFrame, ratios: list[float], *keep: str) -> DataFrame:
+    """The texts with every secret replaced: ``keep`` columns and text.
+
+    One kind is replaced after the other, so overlapping secrets go too.  A
+    null text becomes an empty one.
+    """
+    frame = documents.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
+    frame = frame.withColumn("text", replaced("text", ASSIGN, 2, is_value))
+    frame = frame.withColumn("text", F.regexp_replace(F.regexp_replace("text", ACCESS, REDACTED), HEX, REDACTED))
+    return frame.withColumn("text", replaced("text", TOKEN, 3, lambda token: (token != "") & is_random(token, ratios)))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substr(text, state["at"] + 1, span["start"] - state["at"])
-        done = F.when(span["start"] >= state["at"], F.concat(state["done"], gap, F.lit(REDACTED))).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
 
-    rest = lambda state: F.concat(state["done"], F.substr(text, state["at"] + 1))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, first, step, rest)).otherwise(text)
+def replaced(text: str, pattern: str, value: int, judge: Callable[[Column], Column]) -> Column:
+    """The text with those matches replaced whose group ``value`` is judged a secret."""
+    keep = lambda m: F.coalesce(m["whole"], F.lit(""))
+    piece = lambda m: F.concat(m["gap"], F.when(judge(m["value"]), F.lit(REDACTED)).otherwise(keep(m)))
+    return F.array_join(F.transform(matches(F.col(text), pattern, value), piece), "")
 
 
 def fit(documents: DataFrame) -> list[float]:
