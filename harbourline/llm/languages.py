@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -174,7 +174,9 @@ class ByteTagger:
 def train(documents: DataFrame, sample: int = TRAINING_DOCUMENTS, words: int = TRAINING_WORDS) -> ByteTagger | None:
     """Fit a tagger on ``text`` and ``lang`` of about ``sample`` documents.
 
-    Only word counts leave the executors, ``words`` distinct words at most.
+    Only word counts leave the executors, ``words`` distinct words at most:
+    each language's most frequent one, then its second, and so on, so that a
+    rare language keeps its words.
     Rows with a null text or lang teach nothing; without any word the result
     is None.
     """
@@ -193,7 +195,8 @@ def train(documents: DataFrame, sample: int = TRAINING_DOCUMENTS, words: int = T
             )
 
     counted = chosen.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), F.xxhash64("word", "lang")).limit(words).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    rows = counted.withColumn("place", place).orderBy("place", "lang").limit(words).collect()
     if not rows:
         return None
     labels = sorted({r.lang for r in rows})
