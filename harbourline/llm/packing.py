@@ -117,7 +117,7 @@ def dominating(stock: Stock, length: int, capacity: int) -> list[int] | None:
     two = stock.largest(room - one, (length, one))
     half = stock.largest(room // 2, own)
     partner = stock.largest(room - half, (length, half))
-    best_small = half if partner >= half else 0
+    best_small = min(half, partner)
     if two and two >= best_small:
         return [one, two]
     widest = max((a + stock.largest(room - a, (length, a)) for a in stock.lengths if a <= room // 2 and stock.largest(room - a, (length, a))), default=0)
