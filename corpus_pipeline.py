@@ -47,8 +47,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out every secret in the texts."""
-    found = secret_scan.find_secrets(nested(docs), secret_scan.fit(docs), "others")
-    clean = flat(found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("spans"))), docs)
+    clean = flat(secret_scan.redact_secrets(nested(docs), secret_scan.fit(docs), "others"), docs)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
