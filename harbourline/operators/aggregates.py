@@ -89,11 +89,3 @@ def shape_audit(tables: Mapping[str, DataFrame], expected: Mapping[str, int] | N
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def load_summary(results: DataFrame, op_col: str = "operation", error_col: str = "error") -> DataFrame:
-    """Success and error counts per operation of a send log."""
-    return results.groupBy(op_col).agg(
-        F.count_if(F.col(error_col).isNull()).alias("Succeeded"),
-        F.count_if(F.col(error_col).isNotNull()).alias("Failed"),
-    )

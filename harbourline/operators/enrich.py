@@ -4,8 +4,9 @@ Calls to an outside service (a classifier, a download, a speech
 recognizer) are per-row side effects; they run inside ``mapInPandas`` so
 the work is spread over the partitions and Arrow moves the batches.  A
 failing row becomes an error row instead of failing the task, and the
-raw response is kept.  Spark may rerun a task, so the calls must be safe
-to repeat; results are written once before anything reuses them.
+raw response is kept.  Calls that cost something run in portions, each of
+which is kept as soon as it is done (``enrich_in_portions``); only a task
+that Spark has to run again repeats its own calls.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harbourline.session import discard, path_exists, work_path
+
 RESULT_SCHEMA = "key string, result string, error string"
 FETCH_SCHEMA = "index bigint, url string, status int, body binary, error string, attempts int"
 
@@ -47,6 +50,48 @@ def enrich_rows(
     return src.mapInPandas(run, RESULT_SCHEMA)
 
 
+def call_log(spark: SparkSession, path: str) -> DataFrame:
+    """All outcomes kept so far below ``path``: key, result, error, run.  A folder without any gives no rows."""
+    schema = f"{RESULT_SCHEMA}, run int"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def enrich_in_portions(
+    df: DataFrame,
+    key_col: str,
+    text_col: str,
+    fn: Callable[[str | None], str],
+    path: str,
+    portion_rows: int = 10_000,
+    most_portions: int | None = None,
+) -> DataFrame:
+    """Apply ``fn`` to every row without a result below ``path`` yet, keep each portion once done, and return the log.
+
+    A run that was stopped leaves its finished portions, so the next run sends
+    only the other rows, and those that failed.  ``most_portions`` bounds what
+    one run sends.  Rows with a null text are never sent.  Keys are unique.
+    """
+    spark = df.sparkSession
+    log = call_log(spark, path)
+    run = (log.agg(F.max("run")).first()[0] or 0) + 1
+    rows = df.select(F.col(key_col).cast("string").alias("key"), F.col(text_col).alias("text")).filter(F.col("text").isNotNull())
+    todo = rows.join(log.filter(F.col("error").isNull()).select("key"), on="key", how="left_anti")
+    portions = -(-todo.count() // portion_rows)
+    if portions:
+        # Dealt once, so that each portion reads its own rows only.
+        waiting = work_path(spark, "waiting_calls", fresh=True)
+        dealt = todo.withColumn("portion", F.pmod(F.xxhash64("key"), F.lit(portions)).cast("int"))
+        dealt.repartition("portion").write.partitionBy("portion").parquet(waiting)
+        for portion in range(portions if most_portions is None else min(portions, most_portions)):
+            mine = spark.read.schema("key string, text string, portion int").parquet(waiting).filter(F.col("portion") == portion)
+            done = enrich_rows(mine, "key", "text", fn, spark.sparkContext.defaultParallelism)
+            done.withColumn("run", F.lit(run)).write.mode("append").parquet(path)
+        discard(spark, waiting)
+    return call_log(spark, path)
+
+
 def fetch_manifest(
     manifest: DataFrame, fetch: Callable[[str], tuple[int, bytes]], retries: int = 1, partitions: int | None = None
 ) -> DataFrame:

@@ -1,18 +1,63 @@
 """Table-state updates: replace by key, merge-upsert, sync marks, change tests.
 
-Plain Parquet tables cannot be updated in place or overwritten while
-being read, so each operator returns the next state as a DataFrame; the
-caller writes it to a new location and switches readers over.
+Each operator returns the next state as a DataFrame.  A state that is kept
+for long lies in buckets by a hash of its key: ``update_buckets`` applies an
+operator to the buckets that hold the batch's keys and rewrites only those,
+so the work follows the batch and not the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbourline.operators.joins import first_rows
+from harbourline.session import discard, path_exists, work_path
+
+#: Column (and folder name) that tells a state table's buckets apart.
+BUCKET = "_bucket"
+BUCKETS = 64
+
+
+def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """The rows with their bucket, together in tasks by it; a large bucket spreads over several."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).hint("rebalance", BUCKET)
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def update_buckets(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    key: str,
+    update: Callable[[DataFrame | None, DataFrame], DataFrame],
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Bring the state table at ``path`` up to date with ``update(state, batch)`` and return it.
+
+    ``update`` changes rows with the batch's keys only and never removes all
+    of a key's rows.  Buckets without such keys keep their files.  The new
+    buckets are written elsewhere first, so a run that fails before its end
+    leaves the table as it was.  A table that does not exist yet starts from
+    the batch; ``buckets`` stays the same for the life of a table.
+    """
+    new, staged = work_path(spark, "state_batch", fresh=True), work_path(spark, "state_buckets", fresh=True)
+    in_buckets(batch, key, buckets).write.partitionBy(BUCKET).parquet(new)
+    batch = spark.read.schema(batch.withColumn(BUCKET, F.lit(0)).schema).parquet(new)
+    state = None
+    if path_exists(spark, path):
+        touched = [row[0] for row in batch.select(BUCKET).distinct().collect()]  # one number per bucket at most
+        state = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    in_buckets(update(state, batch.drop(BUCKET)), key, buckets).write.parquet(staged)
+    spark.read.parquet(staged).hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    discard(spark, new)
+    discard(spark, staged)
+    return read_buckets(spark, path)
 
 
 def replace_by_key(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbourline.functions.dates import ts_literal
-from harbourline.operators.enrich import enrich_rows
-from harbourline.operators.state import merge_upsert
+from harbourline.operators.enrich import enrich_in_portions, enrich_rows
+from harbourline.operators.state import merge_upsert, update_buckets
+from harbourline.session import path_exists
 from harbourline.tables import read_table
 
 # Result texts that mark a failed classification (matched ignoring case).
@@ -120,27 +121,41 @@ def claim_tagging(
     kind: str = "TAGS",
     as_of: str = RUN_AS_OF,
     fresh_days: int = 0,
-    partitions: int | None = None,
+    portion_rows: int = 10_000,
+    most_portions: int | None = None,
     fail_on_error: bool = True,
 ) -> DataFrame:
-    """Classify every open claim by its whole text, log and merge in one run; returns the per-outcome counts.
-
-    Every classifier outcome is written to ``log_path`` first, so the
-    service is called once per claim even if later steps are retried; the
-    successful results are merged into the next result state at
-    ``state_path``.  With ``fail_on_error`` the run fails at the end, after
-    everything is written, when any claim could not be classified.
+    """Classify every open claim by its whole text and merge the results: one row per open claim.
+
+    ``ClaimKey, ClassificationText, Calls, Run, Error``: the result, how often
+    the claim was sent and by which run it was answered.  Outcomes are kept at
+    ``log_path`` portion by portion, so a run that was stopped goes on where it
+    ended and repeats no answered call; a claim without text is never sent.
+    The answers are then merged into the bucketed result table at
+    ``state_path``, which starts from ``results``.  With ``fail_on_error`` the
+    run fails at its end, after everything is written, when a claim's last
+    call failed.
     """
     queue = open_claims(claims, results, kind, as_of, fresh_days)
-    classify_claims(queue, classify, kind, as_of, partitions).write.mode("overwrite").parquet(log_path)
-    log = spark.read.parquet(log_path)
-    claim_tags_upsert(results, log.filter(F.col("Error").isNull())).write.mode("overwrite").parquet(state_path)
-    summary = log.groupBy(F.lit("MERGE").alias("operation")).agg(
-        F.count_if(F.col("Error").isNull()).alias("Succeeded"), F.count_if(F.col("Error").isNotNull()).alias("Failed")
+    log = enrich_in_portions(queue, "ClaimKey", "Text", classify, log_path, portion_rows, most_portions)
+    answers = log.filter(F.col("error").isNull())
+    batch = answers.select(
+        F.col("key").alias("ClaimKey"), F.lit(kind).alias("Classification"), F.col("result").alias("ClassificationText"),
+        ts_literal(as_of).alias("UpdateTime"),
+    )
+    if not path_exists(spark, state_path):
+        update_buckets(spark, state_path, results, "ClaimKey", lambda _, rows: rows)
+    update_buckets(spark, state_path, batch, "ClaimKey", claim_tags_upsert)
+    last = F.max_by(F.struct("result", "run", "error"), F.struct(F.col("error").isNull(), "run"))
+    outcomes = log.groupBy(F.col("key").alias("ClaimKey")).agg(F.count(F.lit(1)).alias("Calls"), last.alias("_last"))
+    answered = F.col("_last.error").isNull()
+    summary = queue.select("ClaimKey").join(outcomes, on="ClaimKey", how="left").select(
+        "ClaimKey", F.col("_last.result").alias("ClassificationText"), F.coalesce("Calls", F.lit(0)).cast("bigint").alias("Calls"),
+        F.when(answered, F.col("_last.run")).alias("Run"), F.col("_last.error").alias("Error"),
     )
-    failed = log.filter(F.col("Error").isNotNull()).count() if fail_on_error else 0
+    failed = summary.filter(F.col("Error").isNotNull()).count() if fail_on_error else 0
     if failed:
-        raise EnrichmentErrors(f"classification failed for {failed} claims: see the rows with an Error in {log_path}")
+        raise EnrichmentErrors(f"classification failed for {failed} claims: see the rows with an error in {log_path}")
     return summary
 
 

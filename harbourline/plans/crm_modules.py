@@ -195,16 +195,19 @@ def mark_contacts_synced(employees: DataFrame, acks: DataFrame, as_of: str) -> D
     )
 
 
-def financial_record_audit(financials: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Where the CRM's monthly records and the warehouse's actuals disagree, one row per period key.
+FIGURES = ["PolicyCount", "QuoteCount", "GrossSales"]
+
 
-    ``financials`` holds both sides and ``accounts`` is the CRM's account
-    snapshot.  Both sides meet in one aggregation per key.
+def matched_financials(financials: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The warehouse's actuals and the CRM's monthly records by period key, with the actual's live account.
+
+    ``Actuals`` and ``Records`` count both sides, ``actual`` and ``record`` are
+    a row of each; ``_key`` is null without a live account and ``_owner`` if the
+    record is linked to another.  Both sides meet in one aggregation per key.
     """
-    figures = ["PolicyCount", "QuoteCount", "GrossSales"]
     is_actual = (F.col("Source") == "Warehouse") & F.col("UniqueIdentifier").isNotNull() & F.col("Month").isNotNull()
     is_record = (F.col("Source") == "CRM") & (F.col("deleted") == 0) & F.col("name").isNotNull()
-    side = F.struct("UniqueIdentifier", "account_id", *figures)
+    side = F.struct("UniqueIdentifier", "account_id", *FIGURES)
     own_key = period_key(F.col("UniqueIdentifier"), F.col("Month"))["PeriodKey"]
     rows = financials.filter(is_actual | is_record).select(
         F.when(is_actual, own_key).otherwise(F.col("name")).alias("PeriodKey"),
@@ -217,11 +220,19 @@ def financial_record_audit(financials: DataFrame, accounts: DataFrame) -> DataFr
     live = accounts.filter((F.col("deleted") == 0) & F.col("key").isNotNull())
     known = live.select(F.col("key").alias("_key")).distinct()
     linked = live.select(F.col("key").alias("_owner"), F.col("id").alias("_id")).distinct()
-    joined = keys.join(known, on=F.col("actual.UniqueIdentifier") == F.col("_key"), how="left").join(
+    return keys.join(known, on=F.col("actual.UniqueIdentifier") == F.col("_key"), how="left").join(
         linked, on=(F.col("actual.UniqueIdentifier") == F.col("_owner")) & (F.col("record.account_id") == F.col("_id")), how="left"
     )
+
+
+def financial_record_audit(financials: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Where the CRM's monthly records and the warehouse's actuals disagree, one row per period key.
+
+    ``financials`` holds both sides and ``accounts`` is the CRM's account snapshot.
+    """
+    joined = matched_financials(financials, accounts)
     same = F.lit(True)
-    for name in figures:
+    for name in FIGURES:
         same = same & F.coalesce(F.col(f"actual.{name}") == F.col(f"record.{name}"), F.lit(False))
     status = (
         F.when(F.col("Actuals") == 0, "orphan")

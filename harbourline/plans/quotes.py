@@ -115,9 +115,7 @@ def run_quote_product_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quote_dedup_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quote_dedup_rows(read_table(spark, folder, "quotes")).select(
-        "QuoteKey", "QuoteCountryKey", "CreateTime", "LoadTime"
-    )
+    return quote_dedup_rows(read_table(spark, folder, "quotes"))
 
 
 def run_late_quote_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +168,7 @@ SELECT QuoteKey, coalesce(CountryKey, '') || '-' || coalesce(CompanyKey, '') ||
 FROM quotes
 """
 
-QUOTE_DEDUP_ROWS_SQL = "SELECT QuoteKey, QuoteCountryKey, CreateTime, LoadTime FROM (SELECT DISTINCT * FROM quotes)"
+QUOTE_DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM quotes"
 
 LATE_QUOTE_ARRIVALS_SQL = """
 SELECT CAST(LoadTime AS DATE) AS LoadDay, OutletAlphaKey, count(*) AS LateRows,

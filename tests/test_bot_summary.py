@@ -13,6 +13,18 @@ def test_child_tables_match_sql(spark, sf001, odd, name):
         assert assert_matches(fn(spark, folder), folder, sql) > 0
 
 
+def test_primary_traveller_values(spark):
+    rows = [
+        ("minus", 1, -1, "B", "X", 1), ("minus", 2, 40, "Z", "Z", 0), ("alone", 3, -1, None, "X", 1), ("none", 4, None, "B", None, 1),
+        ("two", 5, 30, "a", "Y", 1), ("two", 6, 50, "B ", "X", 1), ("other", 7, 20, "C", "C", 0),
+    ]
+    travellers = spark.createDataFrame(rows, "QuoteCountryKey string, QuoteCustomerID long, Age int, Town string, State string, IsPrimary int")
+    found = bot_summary.traveller_profile(travellers.selectExpr("*", "0 as HasEMC")).collect()
+    assert {r.QuoteCountryKey: (r.PrimaryAge, r.PrimaryTown, r.PrimaryState) for r in found} == {
+        "minus": (0, "B", "X"), "alone": (-1, None, "X"), "none": (None, "B", None), "two": (50, "a", "Y"), "other": (0, None, None),
+    }
+
+
 def test_price_gap_halves_away_from_zero(spark):
     from decimal import Decimal as D
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -103,11 +104,45 @@ def test_claim_tagging_run_logs_merges_and_fails_at_end(spark, sf001, scratch):
         claims.claim_tagging(spark, notes, results, classify, f"{scratch}/log", f"{scratch}/state")
     log = spark.read.parquet(f"{scratch}/log")
     open_claims = claims.open_claims(notes, results).count()
-    assert log.count() == open_claims
+    assert log.count() == open_claims - claims.open_claims(notes, results).filter("Text is null").count()
     state = spark.read.parquet(f"{scratch}/state")
     merged = state.filter("ClassificationText = 'OK: tagged'").select("ClaimKey").distinct().count()
-    assert merged == log.filter("Error IS NULL").count()
-    summary = claims.claim_tagging(
-        spark, notes, results, classify, f"{scratch}/log2", f"{scratch}/state2", fail_on_error=False
-    ).first()
-    assert summary.Succeeded + summary.Failed == open_claims
+    assert merged == log.filter("error IS NULL").count()
+
+
+def test_a_stopped_run_goes_on_without_repeating_calls(spark, scratch):
+    # made-up claim texts for the test
+    texts = [f"lost bag {i}" for i in range(40)] + [None, " "]
+    notes = spark.createDataFrame([(f"C{i}", t, dt.datetime(2024, 9, 1)) for i, t in enumerate(texts)],
+                                  "ClaimKey string, EventDescription string, CreateDate timestamp_ntz")
+    results = spark.createDataFrame([("C0", "TAGS", "OK", dt.datetime(2024, 9, 16))],
+                                    "ClaimKey string, Classification string, ClassificationText string, UpdateTime timestamp_ntz")
+    calls_made, broken = f"{scratch}/calls", f"{scratch}/broken"
+    os.makedirs(calls_made)
+    open(broken, "w").close()
+
+    def classify(text):
+        with open(os.path.join(calls_made, text), "a") as file:
+            file.write("x")
+        if text == "lost bag 5" and os.path.exists(broken):
+            raise OSError("service down")
+        return "OK: " + text
+
+    run = lambda **options: claims.claim_tagging(spark, notes, results, classify, f"{scratch}/log", f"{scratch}/state", portion_rows=8, **options)
+    first = run(most_portions=2, fail_on_error=False).collect()
+    sent = {name: os.path.getsize(f"{calls_made}/{name}") for name in os.listdir(calls_made)}
+    assert 0 < len(sent) < 40 and set(sent.values()) == {1}
+    assert {r.Run for r in first} == {1, None} and len(first) == 41
+    run(fail_on_error=False)
+    os.rename(broken, f"{scratch}/mended")
+    rows = {r.ClaimKey: r for r in run().collect()}
+    assert len(os.listdir(calls_made)) == 40
+    for i, text in enumerate(texts[1:], 1):
+        row = rows[f"C{i}"]
+        if text is None:
+            assert (row.Calls, row.Run, row.ClassificationText) == (0, None, None)
+        else:
+            assert row.ClassificationText == "OK: " + text and row.Calls == os.path.getsize(f"{calls_made}/{text}")
+            assert row.Calls == 1 or text == "lost bag 5"
+    state = spark.read.parquet(f"{scratch}/state")
+    assert state.filter("ClassificationText like 'OK: %'").count() == 40 and state.count() == 41

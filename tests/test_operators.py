@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from harbourline.operators.aggregates import load_summary
+from harbourline.operators.outcomes import FailedRecords, summarize_outcomes
+from harbourline.operators.state import replace_by_key, update_buckets
 from harbourline.plans import crm
 from harbourline.session import discard, local_path, work_path
 from harbourline.sources.snapshots import dated_snapshot, materialize_sql
@@ -35,9 +36,41 @@ def test_full_load_and_acks(spark, sf001):
         [(1, json.dumps({"id": "r-1"}), None), (2, None, "HTTP 500")], "OutboxID long, body string, error string"
     )
     assert [(r.OutboxID, r.RemoteID) for r in crm.acks_from_responses(responses).collect()] == [(1, "r-1")]
-    log = spark.createDataFrame([("insert", None), ("insert", "boom"), ("update", None)], "operation string, error string")
-    got = {r.operation: (r.Succeeded, r.Failed) for r in load_summary(log).collect()}
-    assert got == {"insert": (1, 1), "update": (1, 0)}
+
+
+def test_run_summary_lists_failed_keys_and_fails_last(spark, scratch):
+    rows = [("Accounts", "insert", "a", False), ("Accounts", "insert", "b", True), ("Accounts", "update", "c", False)]
+    outcomes = spark.createDataFrame(rows, "Module string, Operation string, Key string, Failed boolean")
+    operations = [("Accounts", "insert"), ("Accounts", "update"), ("Months", "insert")]
+    expected = {("Accounts", "insert", None, 1, 1), ("Accounts", "update", None, 1, 0), ("Accounts", "insert", "b", 0, 1)}
+    assert {tuple(r) for r in summarize_outcomes(outcomes, operations, f"{scratch}/a").collect()} == expected
+    with pytest.raises(FailedRecords):
+        summarize_outcomes(outcomes, operations, f"{scratch}/b", fail_run=True)
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/b/summary").collect()} == expected
+    assert summarize_outcomes(outcomes.filter("not Failed"), operations, f"{scratch}/c", fail_run=True).count() == 2
+    with pytest.raises(ValueError):
+        summarize_outcomes(outcomes, operations[:1], f"{scratch}/d")
+    assert summarize_outcomes(outcomes.limit(0), operations, f"{scratch}/e", fail_run=True).count() == 0
+
+
+def bucket_files(path):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+
+
+def test_state_updates_rewrite_only_touched_buckets(spark, scratch):
+    path = f"{scratch}/scores"
+    replace = lambda state, batch: replace_by_key(state, batch, "QuoteKey")
+    start = spark.range(5_000).selectExpr("concat('q', id) QuoteKey", "id Score")
+    update_buckets(spark, path, start, "QuoteKey", replace)
+    before = bucket_files(path)
+    batch = spark.createDataFrame([("q7", -7), ("q7", -8), ("new", 1), (None, 2)], "QuoteKey string, Score long")
+    for _ in range(2):  # the same batch again changes nothing
+        found = update_buckets(spark, path, batch, "QuoteKey", replace)
+        whole = replace_by_key(start, batch, "QuoteKey")
+        if _ == 0:
+            assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
+            assert len(before - bucket_files(path)) <= 3 and len(before) == 64
+    assert found.filter("QuoteKey in ('q7', 'new')").count() == 3
 
 
 def test_discard_refuses_paths_outside_the_shared_folder(spark, scratch):
