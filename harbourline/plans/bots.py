@@ -173,6 +173,20 @@ def deviation_factors(features: DataFrame, averages: DataFrame, start: str, end:
     )
 
 
+def conversion_without_bots(features: DataFrame, scores: DataFrame, start: str, end: str) -> DataFrame:
+    """Daily conversion rate per outlet group, over all quotes and over those that no script made.
+
+    ``scores`` holds each quote's flags (see ``bot_scores``).  A quote counts
+    once in each day and group; the rate without bots is null if all are.
+    """
+    days = _scored_days(features, start, end).select("Day", "GroupName", "QuoteKey").distinct()
+    sold = days.join(scores.select("QuoteKey", "BotFlag", "ConvertedFlag"), on="QuoteKey").groupBy("Day", "GroupName").agg(
+        F.count(F.lit(1)).alias("Quotes"), F.count_if(F.col("BotFlag") == 1).alias("BotQuotes"), F.count_if(F.col("ConvertedFlag") == 1).alias("Converted")
+    )
+    people = F.nullif(F.col("Quotes") - F.col("BotQuotes"), F.lit(0))
+    return sold.withColumns({"Rate": F.col("Converted") / F.col("Quotes"), "RateWithoutBots": F.col("Converted") / people})
+
+
 def tier_points(factor: Column, tiers) -> Column:
     """Points of the first matching tier; no match or NULL gives 0."""
     expr = None
@@ -315,6 +329,11 @@ def run_bot_scores(spark: SparkSession, folder: str, start: str = RUN_START, end
     return bot_scores(run_deviation_factors(spark, folder, start, end))
 
 
+def run_partner_conversion_without_bots(spark: SparkSession, folder: str, start: str = RUN_START, end: str = RUN_END) -> DataFrame:
+    features, _, factors = _chain(spark, folder, start, end)
+    return conversion_without_bots(features, bot_scores(factors), start, end)
+
+
 def bot_detection(
     spark: SparkSession,
     folder: str,
