@@ -18,6 +18,7 @@ import os
 import uuid
 from array import array
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -116,10 +117,11 @@ def unframed(data: bytes, lengths: list[int]) -> list[bytes]:
 class WordIds(dict):
     """Ids of white-space separated words, each encoded once; special tokens' names are plain text.
 
-    ``remembered`` bounds the words kept.
+    Of more words than ``remembered``, those seen first are kept, which are the
+    frequent ones.
     """
 
-    def __init__(self, content: bytes, remembered: int = 300_000) -> None:
+    def __init__(self, content: bytes, remembered: int = 400_000) -> None:
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has a core of its own
         self.tokenizer = Tokenizer.from_buffer(content)
@@ -131,12 +133,26 @@ class WordIds(dict):
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text and the end id."""
         if len(self) > self.remembered:
-            self.clear()
-        split = [text.split() for text in texts]
-        fresh = list(set().union(*split).difference(self))
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in fresh], add_special_tokens=False)
-        self.update((word, array(self.code, ids.ids).tobytes()) for word, ids in zip(fresh, found, strict=True))
-        return [b"".join(map(self.__getitem__, words)) + self.end for words in split]
+            for word in list(self)[self.remembered // 2 :]:
+                del self[word]
+        # The tokenizer folds case as well; doing it first makes fewer words.
+        split = [text.lower().split() for text in texts]
+        found = [list(map(self.get, words)) for words in split]
+        fresh = list({word for words, ids in zip(split, found, strict=True) if None in ids for word, known in zip(words, ids, strict=True) if known is None})
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in fresh], add_special_tokens=False)
+        self.update((word, array(self.code, ids.ids).tobytes()) for word, ids in zip(fresh, encoded, strict=True))
+        return [b"".join(map(self.__getitem__, words) if None in ids else ids) + self.end for words, ids in zip(split, found, strict=True)]
+
+
+_loaded: dict[bytes, WordIds] = {}
+
+
+def word_ids(content: bytes) -> WordIds:
+    """The encoder of a tokenizer file's content, kept by the Python worker for its next tasks."""
+    key = sha256(content).digest()
+    if key not in _loaded:
+        _loaded[key] = WordIds(content)
+    return _loaded[key]
 
 
 def store(path: str) -> tuple[pa.fs.FileSystem, str]:
@@ -156,7 +172,7 @@ def write_records(documents: DataFrame, tokenizer: Broadcast, folder: str) -> Da
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(tokenizer.value)
+        ids = word_ids(tokenizer.value)
         width = len(ids.end)
         part, offset, start = TaskContext.get().partitionId(), 0, 0
         files, inside = store(folder)
