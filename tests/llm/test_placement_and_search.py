@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
 import numpy as np
 from harbourline.llm import nearest, samples, shards
+from harbourline.session import local_path, shared_root, written
 
 SCHEMA = "doc_id long, text string, lang string, node int"
 
@@ -52,11 +54,26 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest.fit_codes(vectors.where("id < 0")) is None
 
 
+def test_pipeline_of_clashing_columns_leaves_one_table(spark, scratch):
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(["the", "and", "other", "house", "river", "stone"], k=80)), "en", "s", 1, "x", 2) for i in range(60)]
+    rows += [(60, None, "en", "s", 1, None, 2), (61, "", None, None, None, "y", 2), (7, rows[7][1], "en", "s", 1, "z", 2)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, lang_pred string, kept int"
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    for name, count in (("some", 100), ("none", 0)):
+        spark.createDataFrame(rows, schema).limit(count).write.parquet(f"{scratch}/{name}/documents.parquet")
+        labels.limit(count).write.parquet(f"{scratch}/{name}/labels.parquet")
+        before = set(os.listdir(local_path(shared_root(spark))))
+        packed = corpus_pipeline.run(spark, f"{scratch}/{name}")
+        assert packed.select("doc_id").distinct().count() <= 60
+        assert len(set(os.listdir(local_path(shared_root(spark)))) - before) == 1
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns, before = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.written(spark, stage(spark, docs, odd), "test-stage")
+        docs = written(spark, stage(spark, docs, odd), "test-stage")
         assert docs.columns == columns, name
         assert 0.5 * before < docs.count() <= before
         before = docs.count()
