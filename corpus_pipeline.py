@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbourline.llm import byte_pairs, languages, packing, quality_rules, secret_scan, similar_documents
-from harbourline.session import written
+from harbourline.session import discard, temporary_tables, work_path
 from harbourline.tables import read_table
 
 #: A document whose likeliest language has a lower score is rejected.
@@ -66,8 +66,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a folder; only the last stage's table stays on the shared storage."""
+    docs, before = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = written(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = work_path(spark, name.replace(" ", "-"), fresh=True)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if before:
+            discard(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs

@@ -63,6 +63,12 @@ def first_traveller_age(travellers: DataFrame) -> DataFrame:
     return travellers.groupBy("QuoteCountryKey").agg(F.min_by("Age", "QuoteCustomerID").alias("Age"))
 
 
+def history_window(rows: DataFrame, start: str, end: str, column: str = "CreateDate") -> DataFrame:
+    """Rows from six months and 15 days before ``start`` to before ``end``."""
+    lo = minus_months(minus_days(ts_literal(start), 15), 6)
+    return rows.filter((F.col(column) >= lo) & (F.col(column) < ts_literal(end)))
+
+
 def quote_bot_features(
     quotes: DataFrame,
     outlets: DataFrame,
@@ -78,9 +84,7 @@ def quote_bot_features(
     rows equal in all columns collapse to one; ``PriorBot`` is the greatest
     earlier flag of the quote, 0 without prior state.
     """
-    lo = minus_months(minus_days(ts_literal(start), 15), 6)
-    hi = ts_literal(end)
-    q = quotes.filter((F.col("CreateDate") >= lo) & (F.col("CreateDate") < hi)).select(
+    q = history_window(quotes, start, end).select(
         "QuoteKey", "QuoteCountryKey", "SessionID", "OutletAlphaKey", "CreateDate", "CreateTime",
         "DepartureDate", "Destination", "Duration", "PolicyKey",
     )
@@ -164,6 +168,8 @@ def deviation_factors(features: DataFrame, averages: DataFrame, start: str, end:
         .groupBy("SessionID")
         .agg(F.count(F.lit(1)).alias("SameSessionQuoteCount"))
     )
+    # Quotes without a session match nothing; a key of their own keeps them from meeting in one task.
+    per_row = per_row.withColumn("SessionID", F.coalesce("SessionID", F.concat(F.lit("\0"), "QuoteKey")))
     out = per_row.join(sessions, on="SessionID", how="left")
     return out.select(
         "QuoteKey",

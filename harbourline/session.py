@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,10 +92,29 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     re-read of its files.
     """
     path = work_path(spark, name, fresh=True)
+    for tables in _temporary:
+        tables.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+#: Tables that ``written`` made inside each open ``temporary_tables`` block.
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``written`` makes inside the block at its end; results must be stored elsewhere by then."""
+    tables: list[str] = []
+    _temporary.append(tables)
+    try:
+        yield
+    finally:
+        _temporary.pop()
+        for path in tables:
+            discard(spark, path)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete an intermediate table this run wrote below the shared root.
 
