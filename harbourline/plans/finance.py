@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harbourline.functions.codes import variance_status
 from harbourline.operators.joins import first_rows
-from harbourline.sources.delimited import utf16_tsv_scan
+from harbourline.sources.utf16 import utf16_tsv_scan
 
 VARIANCE_FIELD = 6
 

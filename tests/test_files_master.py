@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 
 from harbourline.functions.codes import variance_status
 from harbourline.plans import master_data, pages, policies
-from harbourline.sources.delimited import load_table, utf16_tsv_scan
+from harbourline.sources.delimited import load_table
+from harbourline.sources.utf16 import utf16_tsv_scan
 from oracle import assert_matches
 
 
@@ -65,6 +66,31 @@ def test_utf16_scan_keeps_fields(spark, scratch):
     assert got == sorted([("a", "b", "c"), (" x ", '"q,1"', ""), ("é", "", "-0")])
 
 
+def test_one_utf16_file_is_read_by_many_tasks(spark, scratch):
+    # "\u0a05\u0100" holds the bytes of a line end across its two letters.
+    rows = [(str(i), "\u0a05\u0100\U0001f600" * (i % 7), "" if i % 3 else " end ") for i in range(100)]
+    text = "\r\n".join("\t".join(row) for row in [("id", "letters", "note"), *rows])
+    for name, encoding in (("little", "utf-16-le"), ("big", "utf-16-be")):
+        with open(f"{scratch}/{name}.tsv", "wb") as fh:
+            fh.write(("\ufeff" + text).encode(encoding))
+        whole = utf16_tsv_scan(spark, f"file:{scratch}/{name}.tsv")
+        assert whole.columns == ["id", "letters", "note"] and sorted(map(tuple, whole.collect())) == sorted(rows)
+        for size in (101, 500):
+            parts = utf16_tsv_scan(spark, f"{scratch}/{name}.tsv", range_bytes=size).withColumn("task", F.spark_partition_id()).collect()
+            assert sorted(tuple(row)[:3] for row in parts) == sorted(rows)
+            assert len({row.task for row in parts}) > 5
+    assert utf16_tsv_scan(spark, scratch).count() == 2 * len(rows)
+
+
+def test_utf16_lines_of_other_widths(spark, scratch):
+    with open(f"{scratch}/a.tsv", "w", encoding="utf-16", newline="") as fh:
+        fh.write("A\tB\n1\n\n1\t2\t3\n")
+    assert sorted(map(tuple, utf16_tsv_scan(spark, scratch).collect())) == [("1", ""), ("1", "2\t3")]
+    with open(f"{scratch}/b.tsv", "w", encoding="utf-16") as fh:
+        fh.write("A\tB")
+    assert utf16_tsv_scan(spark, f"{scratch}/b.tsv").collect() == []
+
+
 def test_pipe_load_modes(spark, scratch):
     schema = T.StructType([
         T.StructField("id", T.LongType()), T.StructField("t", T.TimestampNTZType()),
