@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from harbourline.operators.joins import first_rows
 from harbourline.session import discard, path_exists, work_path
@@ -26,8 +27,9 @@ def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).hint("rebalance", BUCKET)
 
 
-def read_buckets(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A state table with the given columns; one that never got a row has no file to tell them."""
+    return spark.read.schema(schema).parquet(path).drop(BUCKET)
 
 
 def update_buckets(
@@ -40,8 +42,8 @@ def update_buckets(
 ) -> DataFrame:
     """Bring the state table at ``path`` up to date with ``update(state, batch)`` and return it.
 
-    ``update`` changes rows with the batch's keys only and never removes all
-    of a key's rows.  Buckets without such keys keep their files.  The new
+    The batch has the table's columns.  ``update`` changes rows with the
+    batch's keys only and never removes all of a key's rows.  Buckets without such keys keep their files.  The new
     buckets are written elsewhere first, so a run that fails before its end
     leaves the table as it was.  A table that does not exist yet starts from
     the batch; ``buckets`` stays the same for the life of a table.
@@ -52,12 +54,12 @@ def update_buckets(
     state = None
     if path_exists(spark, path):
         touched = [row[0] for row in batch.select(BUCKET).distinct().collect()]  # one number per bucket at most
-        state = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        state = spark.read.schema(batch.schema).parquet(path).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
     in_buckets(update(state, batch.drop(BUCKET)), key, buckets).write.parquet(staged)
     spark.read.parquet(staged).hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     discard(spark, new)
     discard(spark, staged)
-    return read_buckets(spark, path)
+    return read_buckets(spark, path, batch.drop(BUCKET).schema)
 
 
 def replace_by_key(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Account sync plan maintained incrementally from a stream of outbox rows.
 
 Each micro-batch plans its own pending rows against the static remote
-snapshot and writes them to a plan log under its batch id; rewriting a
-batch id replaces it, so a batch replayed after a restart is not counted
-twice.  The current plan keeps, per account, the entry of its latest
-change, which equals the batch plan over all rows.
+snapshot and merges them into the plan table, which keeps one entry per
+account: that of its latest change.  The table lies in buckets by account,
+and a batch reads and rewrites only the buckets of its accounts, so a run's
+work follows the accounts and not the changes of the past.  A batch that is
+replayed after a restart replaces its own entries.
 
 The remote snapshot is reduced to one row per key once per run and
 written to the shared folder; every micro-batch joins that small table
@@ -19,48 +20,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harbourline.operators.joins import first_rows
+from harbourline.operators.state import read_buckets, update_buckets
 from harbourline.plans.crm import PLAN_COLUMNS, pending_latest, remote_matches, route_pending
 from harbourline.session import discard, work_path
 
+PLAN_SCHEMA = "UniqueIdentifier string, OutboxID bigint, action string, remote_id string, matches bigint, ChangeTime timestamp_ntz"
 
-LOG_SCHEMA = (
-    "UniqueIdentifier string, OutboxID bigint, action string, remote_id string, matches bigint, "
-    "ChangeTime timestamp_ntz, batch_id int"
-)
 
+def latest_entries(plan: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Per account, the entry of its latest change (ties: greatest outbox id, then the batch's entry)."""
+    rows = batch.withColumn("_batch", F.lit(1))
+    if plan is not None:
+        rows = rows.unionByName(plan.withColumn("_batch", F.lit(0)))
+    return first_rows(rows, ["UniqueIdentifier"], [F.col("ChangeTime"), F.col("OutboxID"), F.col("_batch")], pick="max").drop("_batch")
 
-def plan_log_writer(matches: DataFrame, log_path: str):
-    """A ``foreachBatch`` function that plans one batch and writes it under its batch id.
+
+def plan_writer(matches: DataFrame, plan_path: str):
+    """A ``foreachBatch`` function that plans one batch and merges it into the plan table.
 
     ``matches`` is the remote snapshot reduced by ``remote_matches``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        plan = route_pending(pending_latest(batch), matches, "UniqueIdentifier")
-        (
-            plan.select(*PLAN_COLUMNS, "ChangeTime")
-            .withColumn("batch_id", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log_path)
-        )
+        plan = route_pending(pending_latest(batch), matches, "UniqueIdentifier").select(*PLAN_COLUMNS, "ChangeTime")
+        update_buckets(batch.sparkSession, plan_path, plan, "UniqueIdentifier", latest_entries)
 
     return write
 
 
-def current_plan(log: DataFrame) -> DataFrame:
-    """Per account, the plan entry of its latest change (ties: greatest outbox id)."""
-    latest = first_rows(log, ["UniqueIdentifier"], [F.col("ChangeTime"), F.col("OutboxID")], pick="max")
-    return latest.select(*PLAN_COLUMNS)
-
-
 def run_stream_sync_plan(
     spark: SparkSession,
     source: str,
     schema: T.StructType | str,
     remote: DataFrame,
-    log_path: str,
+    plan_path: str,
     checkpoint: str,
     files_per_batch: int = 1_000,
 ) -> DataFrame:
@@ -70,7 +63,7 @@ def run_stream_sync_plan(
     remote_matches(remote).write.parquet(matches_path)
     matches = spark.read.parquet(matches_path)
     query = (
-        stream.writeStream.foreachBatch(plan_log_writer(matches, log_path))
+        stream.writeStream.foreachBatch(plan_writer(matches, plan_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -79,5 +72,4 @@ def run_stream_sync_plan(
         query.awaitTermination()
     finally:
         discard(spark, matches_path)
-    # A run that found nothing pending leaves a log without files.
-    return current_plan(spark.read.schema(LOG_SCHEMA).parquet(log_path))
+    return read_buckets(spark, plan_path, PLAN_SCHEMA).select(*PLAN_COLUMNS)

@@ -35,6 +35,27 @@ def test_stream_volume_equals_batch_on_closed_days(spark, sf001, scratch):
     assert again.count() == got.count()
 
 
+def test_stream_plan_keeps_one_entry_per_account(spark, scratch):
+    outbox = "UniqueIdentifier string, OutboxID long, isSynced string, ChangeTime timestamp_ntz"
+    remote = lambda *keys: spark.createDataFrame([(f"r{k}", k, 0) for k in keys], "id string, key string, deleted int")
+    plan = f"{scratch}/plan"
+
+    def run(rows, remote, checkpoint="ckpt"):
+        frame = spark.createDataFrame(rows, outbox.replace("timestamp_ntz", "string"))
+        frame.withColumn("ChangeTime", F.col("ChangeTime").cast("timestamp_ntz")).write.mode("append").parquet(f"{scratch}/src")
+        found = run_stream_sync_plan(spark, f"{scratch}/src", outbox, remote, plan, f"{scratch}/{checkpoint}")
+        return {r.UniqueIdentifier: (r.OutboxID, r.action) for r in found.collect()}
+
+    assert run([("a", 1, "Y", "2024-01-01")], remote("a")) == {}  # nothing pending
+    assert run([("a", 2, None, "2024-01-03"), ("b", 3, None, "2024-01-03")], remote("a")) == {"a": (2, "update"), "b": (3, "insert")}
+    # A late older change, and a tie that the greater id wins.
+    latest = {"a": (2, "update"), "b": (5, "insert")}
+    assert run([("a", 4, None, "2024-01-02"), ("b", 5, None, "2024-01-03")], remote("a")) == latest
+    # A lost checkpoint replays every change: entries are replaced, not repeated, and follow the new remote records.
+    assert run([("a", 6, "Y", "2024-01-09")], remote("a", "b"), "new") == latest | {"b": (5, "update")}
+    assert spark.read.parquet(plan).count() == 2
+
+
 def test_stream_plan_equals_batch_and_survives_restart(spark, sf001, scratch):
     outbox = spark.read.parquet(f"{sf001}/crm_accounts.parquet")
     remote = spark.read.parquet(f"{sf001}/remote_records.parquet")
