@@ -12,9 +12,8 @@ Scale notes: the five dimensions are stacked into one aggregation instead
 of five scans; distinct counting first reduces to one row per quote and
 series day, so a scripted burst in a hot outlet does not meet in one task.
 Windows run over daily series (one row per observed day), never over raw
-quotes.  The averages of the scored days are written once; the recent
-quotes join them once per dimension, which Spark does by broadcast while
-they are small.
+quotes.  The averages of the scored days are written once and gathered by
+outlet group and day, so the recent quotes join all five dimensions at once.
 """
 
 from __future__ import annotations
@@ -141,6 +140,18 @@ def _scored_days(df: DataFrame, start: str, end: str) -> DataFrame:
     return df.filter((F.col("Day") >= F.date_sub(date_literal(start), 15)) & (F.col("Day") < date_literal(end)))
 
 
+def averages_by_day(averages: DataFrame) -> DataFrame:
+    """One row per unit, outlet group and day: for each dimension a map from value to its quotes and average.
+
+    A map has at most as many entries as the dimension has values.
+    """
+    entry = F.struct("Value", F.struct("Quotes", "MA"))
+    of_dimension = {d: F.collect_list(F.when(F.col("Dimension") == d, entry)) for d in DIMENSIONS}
+    return averages.filter(F.col("Value").isNotNull()).groupBy("Unit", "GroupName", "Day").agg(
+        *[F.map_from_entries(entries).alias(f"_{d}") for d, entries in of_dimension.items()]
+    )
+
+
 def deviation_factors(features: DataFrame, averages: DataFrame, start: str, end: str) -> DataFrame:
     """Five deviation factors and the session size per recent feature row.
 
@@ -148,21 +159,15 @@ def deviation_factors(features: DataFrame, averages: DataFrame, start: str, end:
     (weeks from 28 days, months above 30) compare with MA / 8.  A NULL in
     any series key matches no average and gives a NULL factor.
     """
-    recent = _scored_days(features, start, end)
-    per_row = recent
-    for dimension in DIMENSIONS:
-        series = averages.filter(F.col("Dimension") == dimension).select(
-            *[F.col(c).alias(f"_{c}") for c in ("Unit", "GroupName", "Value", "Day", "Quotes", "MA")]
-        )
-        same = (
-            (F.col("Unit") == F.col("_Unit")) & (F.col("GroupName") == F.col("_GroupName"))
-            & (F.col(dimension).cast("string") == F.col("_Value")) & (F.col("Day") == F.col("_Day"))
-        )
-        ma = F.col("_MA")
+    per_row = _scored_days(features, start, end).join(averages_by_day(averages), on=["Unit", "GroupName", "Day"], how="left")
+    factors = {}
+    for dimension, name in FACTOR_COLUMNS.items():
+        series = F.try_element_at(F.col(f"_{dimension}"), F.col(dimension).cast("string"))
+        ma = series["MA"]
         if dimension == "Duration":
             ma = F.when(_duration_scaled(F.col("Duration")), ma / 8).otherwise(ma)
-        factor = F.when(ma == 0, F.lit(0.0)).otherwise((F.col("_Quotes") - ma) / ma)
-        per_row = per_row.join(series, on=same, how="left").select(*per_row.columns, factor.alias(FACTOR_COLUMNS[dimension]))
+        factors[name] = F.when(ma == 0, F.lit(0.0)).otherwise((series["Quotes"] - ma) / ma)
+    per_row = per_row.select("QuoteKey", "SessionID", "Converted", *[factor.alias(name) for name, factor in factors.items()])
     sessions = (
         features.filter(F.col("SessionID").isNotNull())
         .groupBy("SessionID")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from harbourline.operators.windows import trimmed_moving_average
 from harbourline.plans import bots
-from harbourline.session import local_path, shared_root
+from harbourline.session import local_path, shared_root, written
 
 
 def _series(spark, counts, key="a", start=dt.date(2024, 1, 1)):
@@ -102,3 +102,12 @@ def test_run_removes_its_feature_table(spark, sf001, scratch):
     bots.bot_detection(spark, sf001, scores_path=f"{scratch}/s", registry_path=f"{scratch}/r")
     after = {n for n in os.listdir(root) if n.startswith("bot_features")}
     assert after == before
+
+
+def test_recent_quotes_join_all_averages_at_once(spark, sf001):
+    quotes, outlets, travellers = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("quotes", "outlet_versions", "quote_travellers"))
+    features = written(spark, bots.quote_bot_features(quotes, outlets, travellers, bots.RUN_START, bots.RUN_END), "bot_features")
+    averages = bots.dimension_moving_averages(bots.dimension_daily_counts(features))
+    factors = bots.deviation_factors(features, averages, bots.RUN_START, bots.RUN_END)
+    # The averages, and the sizes of the sessions.
+    assert factors._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2
