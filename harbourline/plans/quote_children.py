@@ -9,6 +9,8 @@ Each load appends its new rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,19 +23,22 @@ from harbourline.tables import read_table
 CHILDREN = {"quote_travellers": "QuoteCountryKey", "quote_addons": "QuoteCountryKey", "competitor_quotes": "QuoteKey"}
 
 
-def store_child(spark: SparkSession, folder: str, name: str, table: str) -> DataFrame:
-    """Append one extract of a child table to its stored form."""
-    return append_by_key(read_table(spark, folder, name), table, CHILDREN[name])
+@contextmanager
+def children_by_quote(spark: SparkSession, folder: str, names: Iterable[str] = CHILDREN) -> Iterator[list[DataFrame]]:
+    """Store extracts of child tables by quote for the time of the block; results must be written within it."""
+    tables = {name: f"{name}_{uuid.uuid4().hex}" for name in names}
+    try:
+        yield [append_by_key(read_table(spark, folder, name), table, CHILDREN[name]) for name, table in tables.items()]
+    finally:
+        for table in tables.values():
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def run_stored_quote_features(spark: SparkSession, folder: str, start: str = bots.RUN_START, end: str = bots.RUN_END) -> DataFrame:
     """The bot features of a run's quotes, with the travellers stored by quote first."""
-    table = f"quote_travellers_{uuid.uuid4().hex}"
-    travellers = store_child(spark, folder, "quote_travellers", table)
     quotes, outlets = read_table(spark, folder, "quotes"), read_table(spark, folder, "outlet_versions")
-    features = written(spark, bots.quote_bot_features(quotes, outlets, travellers, start, end), "bot_features")
-    spark.sql(f"DROP TABLE {table}")
-    return features
+    with children_by_quote(spark, folder, ["quote_travellers"]) as (travellers,):
+        return written(spark, bots.quote_bot_features(quotes, outlets, travellers, start, end), "bot_features")
 
 
 def run_stored_bot_summary(
@@ -41,10 +46,6 @@ def run_stored_bot_summary(
 ) -> DataFrame:
     """The summary of flagged quotes, with all three child tables stored by quote first."""
     registry = spark.read.parquet(registry_path) if registry_path else bots.run_bot_registry_accumulate(spark, folder)
-    tables = {name: f"{name}_{uuid.uuid4().hex}" for name in CHILDREN}
-    children = [store_child(spark, folder, name, table) for name, table in tables.items()]
     quotes, outlets, users = (read_table(spark, folder, name) for name in ("quotes", "outlet_versions", "agent_users"))
-    summary = written(spark, bot_summary.bot_quote_summary(quotes, *children, outlets, registry, start, end, users), "bot_summary")
-    for table in tables.values():
-        spark.sql(f"DROP TABLE {table}")
-    return summary
+    with children_by_quote(spark, folder) as children:
+        return written(spark, bot_summary.bot_quote_summary(quotes, *children, outlets, registry, start, end, users), "bot_summary")
