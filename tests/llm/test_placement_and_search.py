@@ -9,6 +9,7 @@ import corpus_pipeline
 import numpy as np
 from harbourline.llm import nearest, samples, shards
 from harbourline.session import local_path, shared_root, written
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, node int"
 
@@ -42,18 +43,35 @@ def test_nearest_vectors_match_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(points)]
     rows += [(900, None), (901, [0.0] * 24), (902, [float("nan")] * 24), (903, [None, *[1.0] * 23]), (904, [1.0]), (None, points[1].tolist()), (7, points[7].tolist())]
     vectors = nearest.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
-    codes = nearest.fit_codes(vectors)
-    index = nearest.build_index(vectors, codes)
-    found = nearest.nearest(index, index.where("id % 100 = 0").dropDuplicates(["id"]), codes, 5).toPandas()
-    for query in range(0, 900, 100):
-        distances = np.sqrt(((points - points[query]) ** 2).sum(1))
-        expected = sorted((d, i) for i, d in enumerate(distances) if i != query)[:5]
-        got = found[found["query_id"] == query].sort_values("rank")
-        assert got["vec_id"].tolist() == [i for _, i in expected]
-        assert np.allclose(got["score"], [d for d, _ in expected])
+    queries = vectors.where("id % 100 = 0").groupBy("id").agg(F.min("vector").alias("vector"))
+    for cell_vectors in (10_000, 100):
+        codes = nearest.fit_codes(vectors, cell_vectors)
+        found = nearest.nearest(nearest.build_index(vectors, codes, 5), queries, codes, 5).toPandas()
+        for query in range(0, 900, 100):
+            distances = np.sqrt(((points - points[query]) ** 2).sum(1))
+            expected = sorted((d, i) for i, d in enumerate(distances) if i != query)[:5]
+            got = found[found["query_id"] == query].sort_values("rank")
+            assert got["vec_id"].tolist() == [i for _, i in expected]
+            assert np.allclose(got["score"], [d for d, _ in expected])
     assert nearest.fit_codes(vectors.where("id < 0")) is None
 
 
+def test_grouped_vectors_need_few_cells(spark):
+    rng = np.random.default_rng(4)
+    points = np.repeat(rng.standard_normal((40, 16)) * 5, 100, axis=0) + rng.standard_normal((4_000, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "id long, vector array<double>")
+    codes = nearest.fit_codes(vectors, 100)
+    index, queries = written(spark, nearest.build_index(vectors, codes), "codes"), vectors.where("id % 50 = 0")
+    visits = nearest.cells_to_visit(index, queries, codes)
+    assert visits <= 10 < len(codes.centres)
+    found = nearest.nearest(index, queries, codes, visits=visits).toPandas().groupby("query_id")["vec_id"].agg(set)
+    hits = 0
+    for query in range(0, 4_000, 50):
+        order = np.argsort(((points - points[query]) ** 2).sum(1))
+        hits += len(found[query] & set(order[1:11].tolist()))
+    assert hits >= 0.95 * 10 * len(found) and len(found) == 80
+
+
 def test_pipeline_of_clashing_columns_leaves_one_table(spark, scratch):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices(["the", "and", "other", "house", "river", "stone"], k=80)), "en", "s", 1, "x", 2) for i in range(60)]
