@@ -19,6 +19,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ from harbourline.tables import read_table
 
 #: Id that ends a document.
 END = 1
+#: Stands for a text's end; no UTF-8 text holds this byte.
+STOP = b"\xff"
+#: ASCII white space.
+WHITE = np.frombuffer(b" \t\n\r\v\f", np.uint8)
 #: Bytes around a payload: before it, and in all.
 HEAD, FRAME = 12, 16
 #: Bytes of neighbouring records that are read together.
@@ -114,44 +119,101 @@ def unframed(data: bytes, lengths: list[int]) -> list[bytes]:
     return payloads
 
 
-class WordIds(dict):
-    """Ids of white-space separated words, each encoded once; special tokens' names are plain text.
+def piece_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """Between which two bytes a text may be cut without changing its ids, as a table of 256 times 256.
 
-    Of more words than ``remembered``, those seen first are kept, which are the
-    frequent ones.
+    These are white space, a text's end, and two ASCII characters that the
+    tokenizer parts.  After an apostrophe nothing is cut: the letters that
+    follow decide whether it belongs to them ('re, 'rx).
+    """
+    cuts = np.zeros((256, 256), bool)
+    cuts[WHITE] = cuts[STOP[0]] = cuts[:, STOP[0]] = True
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str
+    for first, second in product(range(33, 127), repeat=2):
+        cuts[first, second] = first != ord("'") and len(parts(chr(first) + chr(second))) > 1
+    return cuts
+
+
+def plain_letters(tokenizer: Tokenizer) -> dict[str, str]:
+    """Latin, Greek and Cyrillic letters that the tokenizer neither changes nor parts, each as its merges spell it."""
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str
+    letters = [letter for letter in map(chr, range(ord("a"), 0x530)) if letter.islower()]
+    return {letter: parts(letter)[0][0] for letter in letters if normal(letter) == letter and len(parts(letter + "a")) == 1}
+
+
+class PieceIds:
+    """Ids of texts, of which each distinct piece is encoded once; special tokens' names are plain text.
+
+    A piece is a word, a digit or a run of signs.  Of more pieces than
+    ``remembered``, those seen first are kept, which are the frequent ones.
     """
 
     def __init__(self, content: bytes, remembered: int = 400_000) -> None:
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has a core of its own
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.encode_special_tokens = True
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.end = array(self.code, [END]).tobytes()
+        self.width = array(self.code).itemsize
+        self.known = {STOP: array(self.code, [END]).tobytes()}
         self.remembered = remembered
+        self.cuts = piece_cuts(self.tokenizer).ravel()
+        self.black = ~np.isin(np.arange(256), WHITE)
+        # Words of plain letters need no normalising and no splitting, which take longer than the merges.
+        self.merges = Tokenizer(self.tokenizer.model)
+        spelled = plain_letters(self.tokenizer)
+        self.letters, self.spelling = frozenset(spelled), str.maketrans(spelled)
+
+    def learn(self, pieces: list[bytes]) -> None:
+        words, others = {}, {}
+        for piece in pieces:
+            text = piece.decode()
+            if self.letters.issuperset(text):
+                words[piece] = text.translate(self.spelling)
+            else:
+                others[piece] = text
+        for tokenizer, texts in ((self.merges, words), (self.tokenizer, others)):
+            encoded = tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)
+            self.known.update((piece, array(self.code, ids.ids).tobytes()) for piece, ids in zip(texts, encoded, strict=True))
+
+    def look_up(self, pieces: list[bytes]) -> list[bytes]:
+        if len(self.known) > self.remembered:
+            for piece in list(self.known)[self.remembered // 2 :]:
+                del self.known[piece]
+        self.learn([piece for piece in pieces if piece not in self.known])
+        return list(map(self.known.__getitem__, pieces))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text and the end id."""
-        if len(self) > self.remembered:
-            for word in list(self)[self.remembered // 2 :]:
-                del self[word]
-        # The tokenizer folds case as well; doing it first makes fewer words.
-        split = [text.lower().split() for text in texts]
-        found = [list(map(self.get, words)) for words in split]
-        fresh = list({word for words, ids in zip(split, found, strict=True) if None in ids for word, known in zip(words, ids, strict=True) if known is None})
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in fresh], add_special_tokens=False)
-        self.update((word, array(self.code, ids.ids).tobytes()) for word, ids in zip(fresh, encoded, strict=True))
-        return [b"".join(map(self.__getitem__, words) if None in ids else ids) + self.end for words, ids in zip(split, found, strict=True)]
-
-
-_loaded: dict[bytes, WordIds] = {}
-
-
-def word_ids(content: bytes) -> WordIds:
+        if not texts:
+            return []
+        # The tokenizer folds case as well; doing it first makes fewer pieces.
+        letters = np.frombuffer(STOP.join([*texts, b""]).lower(), np.uint8)
+        begins = np.ones(len(letters), bool)
+        begins[1:] = self.cuts.take(letters[:-1].astype(np.uint16) << 8 | letters[1:])
+        black = self.black.take(letters)
+        letters, begins = letters[black], np.flatnonzero(begins[black])
+        buffers = [None, pa.py_buffer(np.append(begins, len(letters))), pa.py_buffer(letters)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(begins), buffers).dictionary_encode()
+        found = self.look_up(pieces.dictionary.to_pylist())
+        # Each piece's ids are copied from where they stand in ``known`` to the piece's places in the texts.
+        known, sizes = np.frombuffer(b"".join(found), self.code), np.fromiter(map(len, found), np.int64, len(found)) // self.width
+        numbers = pieces.indices.to_numpy()
+        counts = sizes[numbers]
+        ends = np.cumsum(counts)
+        ids = known[np.repeat((np.cumsum(sizes) - sizes)[numbers] - ends + counts, counts) + np.arange(ends[-1])].tobytes()
+        stops = ends[numbers == numbers[-1]] * self.width  # the last piece is a text's end
+        return [ids[begin:end] for begin, end in pairwise([0, *stops.tolist()])]
+
+
+_loaded: dict[bytes, PieceIds] = {}
+
+
+def piece_ids(content: bytes) -> PieceIds:
     """The encoder of a tokenizer file's content, kept by the Python worker for its next tasks."""
     key = sha256(content).digest()
     if key not in _loaded:
-        _loaded[key] = WordIds(content)
+        _loaded[key] = PieceIds(content)
     return _loaded[key]
 
 
@@ -165,15 +227,15 @@ def store(path: str) -> tuple[pa.fs.FileSystem, str]:
 def write_records(documents: DataFrame, tokenizer: Broadcast, folder: str) -> DataFrame:
     """Encode every whole text, write the records below ``folder`` and return the index.
 
-    ``tokenizer`` holds the content of a tokenizer file that drops white space.
+    ``tokenizer`` holds the content of a tokenizer file that drops white space,
+    folds case and adds no tokens but special ones.
     A null text counts as empty and gives the end id alone.  Rows without an id
     come first; rows that share an id follow one another, by their texts.
     ``start`` counts the ids before a record.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = word_ids(tokenizer.value)
-        width = len(ids.end)
+        ids = piece_ids(tokenizer.value)
         part, offset, start = TaskContext.get().partitionId(), 0, 0
         files, inside = store(folder)
         files.create_dir(f"{inside}/records", recursive=True)
@@ -183,7 +245,7 @@ def write_records(documents: DataFrame, tokenizer: Broadcast, folder: str) -> Da
                 payloads = ids.encode([text or b"" for text in utf8(batch.column("text"))])
                 data, lengths = framed(payloads)
                 file.write(data)
-                tokens = (lengths - FRAME) // width
+                tokens = (lengths - FRAME) // ids.width
                 columns = [
                     pa.array([part] * len(payloads), pa.int32()),
                     pa.array([name] * len(payloads), pa.string()),

@@ -72,6 +72,30 @@ def test_records_give_back_every_id(spark, documents):
         start += len(ids)
 
 
+def piece_ids(**options):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        return token_records.PieceIds(file.read(), **options)
+
+
+def test_a_word_is_encoded_once_whatever_signs_and_digits_stand_beside_it():
+    encoder = piece_ids()
+    encoder.encode([b"Thing, thing. (thing) 12thing21;", b"thing! 2112"])
+    assert set(encoder.known) == {b"thing", b",", b".", b"(", b")", b";", b"!", b"1", b"2", token_records.STOP}
+
+
+@pytest.mark.parametrize("remembered", [400_000, 50])
+def test_pieces_have_the_ids_that_they_have_in_their_text(remembered):
+    rng = random.Random(8)
+    letters = "  ab eé'''srevmlld!?12.,\t…“\u0338=<>²٣ΣσςйЙİı\u00a0\u0085\x00\x1c_ªµ한\u1100\u1161\u0301\u0345ǅʰ"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(3_000)]
+    texts += [f"{chr(code)}a{chr(code)}!b" for code in range(1, 0x600)]
+    encoder, plain = piece_ids(remembered=remembered), tokenizer("word_bpe_49k.json")
+    for start in range(0, len(texts), 500):
+        some = texts[start : start + 500]
+        for text, ids in zip(some, encoder.encode([text.encode() for text in some]), strict=True):
+            assert np.frombuffer(ids, encoder.code).tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1], text
+
+
 def test_damaged_records_are_refused():
     data, lengths = token_records.framed([b"abcd", b"", b"efghijkl"])
     assert token_records.unframed(data, lengths.tolist()) == [b"abcd", b"", b"efghijkl"]
